@@ -98,7 +98,8 @@ def class_moments(df: DataFrame, dim: int, group: str | None = None, center: np.
 
 def solve_least_squares(per_label: dict, mean: np.ndarray, scale: np.ndarray, center: np.ndarray,
                         alpha: float, penalty: str, weights: dict[int, float],
-                        max_sweeps: int = 100000, tol: float = 1e-13) -> LinearModel:
+                        max_sweeps: int = 20000, tol: float = 1e-10,
+                        start: LinearModel | None = None) -> LinearModel:
     """Exact minimiser of (1/n) sum w 0.5 (y - beta.z - b)^2 + alpha * pen(beta).
 
     z = (x - mean) / scale.  The per-label moment sums of [x - center, 1] are
@@ -126,19 +127,29 @@ def solve_least_squares(per_label: dict, mean: np.ndarray, scale: np.ndarray, ce
         reg[dim, dim] = 0.0
         theta = np.linalg.lstsq(Q + reg, c, rcond=None)[0]
         return LinearModel(theta[:dim], float(theta[dim]))
+    # Coordinate descent on the quadratic form; stops when no coefficient moves
+    # by more than ``tol`` relative to the largest one.
     theta = np.zeros(dim + 1)
     theta[dim] = c[dim] / Q[dim, dim] if Q[dim, dim] > 0 else 0.0
+    if start is not None:
+        theta[:dim], theta[dim] = start.coefficients, start.intercept
     thresh = n * alpha
+    diag = np.diag(Q).copy()
+    rows = [Q[j] for j in range(dim + 1)]
+    active = [j for j in range(dim + 1) if diag[j] > 0]
     for _ in range(max_sweeps):
         biggest = 0.0
-        for j in range(dim + 1):
-            if Q[j, j] <= 0:
-                continue
-            rho = c[j] - Q[j] @ theta + Q[j, j] * theta[j]
-            new = rho / Q[j, j] if j == dim else np.sign(rho) * max(abs(rho) - thresh, 0.0) / Q[j, j]
-            biggest = max(biggest, abs(new - theta[j]))
+        for j in active:
+            rho = c[j] - rows[j] @ theta + diag[j] * theta[j]
+            if j == dim:
+                new = rho / diag[j]
+            else:
+                new = (rho - thresh) / diag[j] if rho > thresh else (rho + thresh) / diag[j] if rho < -thresh else 0.0
+            change = abs(new - theta[j])
+            if change > biggest:
+                biggest = change
             theta[j] = new
-        if biggest < tol:
+        if biggest <= tol * max(1.0, np.abs(theta).max()):
             break
     beta = np.where(np.abs(theta[:dim]) < ZERO_BELOW, 0.0, theta[:dim])
     return LinearModel(beta, float(theta[dim]))

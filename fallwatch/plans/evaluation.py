@@ -91,6 +91,14 @@ def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "mcc", "auc")
 
 
+def write_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Persist the per-run, per-fold report as Parquet and continue from the stored copy."""
+    from fallwatch.session import scratch_path
+    from fallwatch.sources.sinks import store
+    out = out_dir or scratch_path(spark, "results")
+    return store(run_report(spark, base_dir), f"{out}/run_report")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL over the stored tables.
 
