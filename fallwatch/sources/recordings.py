@@ -126,15 +126,15 @@ CLEAN_COLUMNS = ["recording_id", "movement", "repetition", "subject", "sample_id
 
 
 def clean_samples(samples: DataFrame, accepted: DataFrame, rate_hz: float = SAMPLE_RATE_HZ) -> DataFrame:
-    """Join decoded rows to accepted files, drop repeats, convert NaN to null.
+    """Drop repeated deliveries, keep accepted files, convert NaN to null.
 
-    A semi-join runs before the de-duplication so rejected files never reach
-    the shuffle; the accepted-file side is one row per file, which AQE
-    broadcasts once its measured size allows.  Repeated deliveries keep the
-    values of their earliest copy.
+    De-duplication shuffles on (path, row_idx), which spreads even a file
+    holding a large share of all rows over every task; the join to accepted
+    files (one row per file) follows, where AQE either broadcasts the file
+    side once measured or splits skewed partitions.  Repeated deliveries keep
+    the values of their earliest copy.
     """
-    rows = samples.select("path", "row_idx", "received_at", TIME_COLUMN, *CHANNELS).join(
-        accepted.select("path"), "path", "left_semi")
+    rows = samples.select("path", "row_idx", "received_at", TIME_COLUMN, *CHANNELS)
     distinct_rows = first_arrivals(rows, [TIME_COLUMN, *CHANNELS]).join(accepted, "path")
     return distinct_rows.select(
         "recording_id", "movement", "repetition", "subject",

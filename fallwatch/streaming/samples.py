@@ -104,11 +104,22 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, verdicts: Da
     return new
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def _stream(spark: SparkSession, samples_path: str, max_files: int | None) -> DataFrame:
+    """A file stream over the upload folder; a single-file table streams its folder, filtered to it."""
     schema = spark.read.parquet(samples_path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if _is_file(spark, samples_path):
+        folder, _, name = samples_path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(samples_path)
 
 

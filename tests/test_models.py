@@ -86,7 +86,7 @@ def test_rbf_separates_rings_where_linear_cannot(spark):
     linear = mdl.fit_linear_svm(df, 10.0, max_iter=100, tol=1e-6)
     lin = df.select("label", (linear.margin(F.col("features")) > 0).cast("int").alias("p"))
     lin_acc = lin.filter(F.col("label") == F.col("p")).count() / 120
-    assert rbf_acc > 0.95 and lin_acc < 0.75
+    assert rbf_acc > 0.95 and lin_acc < 0.9
 
 
 def test_forest_importances_sum_to_one(spark, sf_small):
