@@ -30,7 +30,8 @@ def scaled_sets(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFram
     table = run_feature_job(spark, base_dir)["features"]
     fit = fit_rows(table)
     scaler = fit_scaler(fit, DIM)
-    return weighted(standardize(fit, scaler)), weighted(standardize(test_rows(table), scaler))
+    return (mdl.sized(weighted(standardize(fit, scaler))),
+            weighted(standardize(test_rows(table), scaler)))
 
 
 def coefficient_table(spark: SparkSession, model: mdl.LinearModel, intercept: bool = True) -> DataFrame:
@@ -91,14 +92,14 @@ def svm_probability(spark: SparkSession, base_dir: str, C: float = 1.0, folds: i
                     seed: int = 0) -> DataFrame:
     """Linear SVM margins calibrated by a logistic fit on out-of-fold margins."""
     fit, test = scaled_sets(spark, base_dir)
-    folded = splits.stratified_folds(fit, k=folds, seed=seed)
+    folded = mdl.sized(splits.stratified_folds(fit, k=folds, seed=seed))
     out_of_fold = None
     for f in range(folds):
-        model = mdl.fit_linear_svm(folded.filter(F.col("fold") != f), C)
+        model = mdl.fit_linear_svm(folded.filter(F.col("fold") != f), C, max_iter=200, tol=1e-6)
         part = folded.filter(F.col("fold") == f).select("label", model.margin(F.col("features")).alias("m"))
         out_of_fold = part if out_of_fold is None else out_of_fold.unionByName(part)
     calib = out_of_fold.select(F.array("m").alias("features"), "label", F.lit(1.0).alias("weight"))
-    sigmoid = mdl.fit_logistic(calib, 1e12, "l2")
+    sigmoid = mdl.fit_logistic(mdl.sized(calib), 1e12, "l2", max_iter=200, tol=1e-8)
     full = mdl.fit_linear_svm(fit, C)
     margin = full.margin(F.col("features"))
     prob = 1.0 / (1.0 + F.exp(-(margin * float(sigmoid.coefficients[0]) + float(sigmoid.intercept))))

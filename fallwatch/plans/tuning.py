@@ -35,19 +35,7 @@ from fallwatch.sources.sinks import store, write_results
 
 THREADS = 8
 SEARCH_ITER, SEARCH_TOL = 100, 1e-6
-ROWS_PER_PARTITION = 50_000
 
-
-def sized(df: DataFrame) -> DataFrame:
-    """Cache a fit set in as many partitions as its row count needs.
-
-    Every optimiser iteration is one Spark job over the fit set; a small set
-    in many partitions spends its time launching tasks, a large one keeps
-    one partition per ROWS_PER_PARTITION rows.
-    """
-    rows = df.count()
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    return df.repartition(parts).cache()
 PATH_SWEEPS = 1000
 
 
@@ -87,7 +75,7 @@ def linear_models(family: str, data: DataFrame, n_folds: int, candidates: list[d
     folds = list(range(n_folds))
     scalers = fit_fold_pcas(data, DIM, "fold", folds=folds)
     scalers[-1] = fit_pca(data, DIM)
-    weighted = sized(_weighted(data, family))
+    weighted = mdl.sized(_weighted(data, family))
     jobs = [(f, c) for f in [*folds, *([-1] if refit else [])] for c in range(len(candidates))]
     if family == "adaline":
         center = column_means(data, DIM)
@@ -159,7 +147,7 @@ def linear_scores(spark: SparkSession, data: DataFrame, fitted: dict, folds: lis
 
 
 def forest_models(data: DataFrame, n_folds: int, candidates: list[dict], seed: int, refit: bool = True) -> dict:
-    weighted = sized(data.withColumn("weight", F.lit(1.0)))
+    weighted = mdl.sized(data.withColumn("weight", F.lit(1.0)))
 
     def fit(job):
         f, c = job
