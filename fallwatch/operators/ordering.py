@@ -17,10 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-
-def _same(left: DataFrame, right: DataFrame, cols: list[str]) -> Column | None:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds) if conds else None
+from fallwatch.session import shared_dir
 
 
 def running_totals(df: DataFrame, by: list[str], order: list[Column],
@@ -34,8 +31,15 @@ def running_totals(df: DataFrame, by: list[str], order: list[Column],
         blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tmp = {k: f"_v_{k}" for k in values}
     keyed = df.withColumns({tmp[k]: v for k, v in values.items()})
+    shared_dir(df.sparkSession)
+    # The block of each row must be the same for the local sums and for the
+    # block totals.  Range bounds come from sampling, and two exchanges may
+    # sample differently, so the blocked rows are checkpointed once to the
+    # shared folder; both branches read that copy, which also survives
+    # executor loss.
     ranged = (keyed.repartitionByRange(blocks, *[F.col(b) for b in by], *order)
-              .withColumn("_blk", F.spark_partition_id()))
+              .withColumn("_blk", F.spark_partition_id())
+              .checkpoint(eager=True))
     inner = Window.partitionBy(*by, "_blk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({f"_l_{k}": F.sum(tmp[k]).over(inner) for k in values})
