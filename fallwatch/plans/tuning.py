@@ -115,8 +115,30 @@ def linear_models(family: str, data: DataFrame, n_folds: int, candidates: list[d
     return out
 
 
-def linear_scores(spark: SparkSession, data: DataFrame, fitted: dict, folds: list[int]) -> DataFrame:
-    """Margins of every row under every (fold, candidate) model: fold, candidate, recording_id, label,
+def _score_each(parts: list, score, out_dir: str) -> DataFrame | None:
+    """Score every fitted model in its own small job, written to its own partition.
+
+    One union over hundreds of scoring plans would make a single huge plan;
+    separate jobs (run a few at a time) keep each plan small, and the staged
+    partitions read back as one table.
+    """
+    if not parts:
+        return None
+    spark_session = [None]
+
+    def run(part):
+        f, c, df = score(part)
+        spark_session[0] = df.sparkSession
+        df.write.mode("overwrite").parquet(f"{out_dir}/model={f}/candidate={c}")
+
+    with ThreadPoolExecutor(THREADS) as pool:
+        list(pool.map(run, parts))
+    return spark_session[0].read.parquet(out_dir)
+
+
+def linear_scores(spark: SparkSession, data: DataFrame, fitted: dict, folds: list[int],
+                  out_dir: str | None = None) -> DataFrame:
+    """Margins of every row under every (fold, candidate) model: model, candidate, recording_id, label,
     row_fold, margin."""
     rows = []
     kernel = []
@@ -137,12 +159,15 @@ def linear_scores(spark: SparkSession, data: DataFrame, fitted: dict, folds: lis
             + F.col("b")
         out = joined.select(F.col("fold_model").alias("model"), "candidate", "recording_id", "label",
                             F.col("fold").alias("row_fold"), margin.alias("margin"))
-    for f, c, (kmap, model), sc in kernel:
-        z = _standardized(data, sc.mean, sc.scale)
-        part = kmap.features(z).select(F.lit(f).alias("model"), F.lit(c).alias("candidate"), "recording_id",
-                                       "label", F.col("fold").alias("row_fold"),
-                                       model.margin(F.col("phi")).alias("margin"))
-        out = part if out is None else out.unionByName(part)
+    if kernel:
+        def score(part):
+            f, c, (kmap, model), sc = part
+            z = _standardized(data, sc.mean, sc.scale)
+            return f, c, kmap.features(z).select("recording_id", "label", F.col("fold").alias("row_fold"),
+                                                 model.margin(F.col("phi")).alias("margin"))
+        staged = _score_each(kernel, score, out_dir or scratch_path(spark, "kernel-scores"))
+        staged = staged.select("model", "candidate", "recording_id", "label", "row_fold", "margin")
+        out = staged if out is None else out.unionByName(staged)
     return out
 
 
@@ -164,16 +189,16 @@ def forest_models(data: DataFrame, n_folds: int, candidates: list[dict], seed: i
     return out
 
 
-def forest_scores_all(data: DataFrame, fitted: dict, folds: list[int]) -> DataFrame:
-    out = None
-    for (f, c), model in fitted.items():
-        if f not in folds:
-            continue
-        part = mdl.forest_scores(model, data.withColumn("weight", F.lit(1.0))).select(
-            F.lit(f).alias("model"), F.lit(c).alias("candidate"), "recording_id", "label",
-            F.col("fold").alias("row_fold"), F.col("score").alias("margin"), "prediction")
-        out = part if out is None else out.unionByName(part)
-    return out
+def forest_scores_all(data: DataFrame, fitted: dict, folds: list[int], out_dir: str | None = None) -> DataFrame:
+    parts = [(f, c, model) for (f, c), model in fitted.items() if f in folds]
+    spark = data.sparkSession
+
+    def score(part):
+        f, c, model = part
+        return f, c, mdl.forest_scores(model, data.withColumn("weight", F.lit(1.0))).select(
+            "recording_id", "label", F.col("fold").alias("row_fold"), F.col("score").alias("margin"), "prediction")
+    staged = _score_each(parts, score, out_dir or scratch_path(spark, "forest-scores"))
+    return staged.select("model", "candidate", "recording_id", "label", "row_fold", "margin", "prediction")
 
 
 def _with_prediction(scores: DataFrame, family: str) -> DataFrame:
