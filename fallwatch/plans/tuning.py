@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions import classification as cls
 from fallwatch.functions.channels import FEATURE_NAMES
+from fallwatch.operators import batched
 from fallwatch.operators import evaluation as ev
 from fallwatch.operators import models as mdl
 from fallwatch.operators import splits
@@ -109,8 +110,19 @@ def linear_models(family: str, data: DataFrame, n_folds: int, candidates: list[d
             return job, ("kernel", model, sc)
         return job, ("linear", model, sc)
 
+    # L2 logistic models of every fold and candidate advance together, one
+    # pass per optimiser step; the rest are fitted one by one with MLlib.
+    together = [j for j in jobs if family == "logistic" and candidates[j[1]]["penalty"] == "l2"]
+    out = {}
+    if together:
+        specs = {i: batched.Spec(f, "logistic", candidates[c]["C"], scalers[f].mean, scalers[f].scale)
+                 for i, (f, c) in enumerate(together)}
+        thetas = batched.train(weighted, specs, max_steps=max_iter, tol=tol)
+        for i, (f, c) in enumerate(together):
+            out[(f, c)] = ("linear", mdl.LinearModel(thetas[i][:-1], float(thetas[i][-1])), scalers[f])
+    rest = [j for j in jobs if j not in set(together)]
     with ThreadPoolExecutor(THREADS) as pool:
-        out = dict(pool.map(fit, jobs))
+        out.update(dict(pool.map(fit, rest)))
     weighted.unpersist()
     return out
 

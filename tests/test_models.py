@@ -102,3 +102,19 @@ def test_predict_scores_laws(spark, sf_mid):
     assert rows
     for r in rows:
         assert (r["probability"] > 0.5) == (r["prediction"] == 1)
+
+
+def test_batched_logistic_matches_single_fits(spark):
+    from fallwatch.operators import batched
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(80, 3))
+    y = (x @ np.array([1.5, -2.0, 0.5]) + rng.normal(scale=0.8, size=80) > 0).astype(int)
+    rows = [([float(v) for v in x[i]], int(y[i]), 10.0 if y[i] else 1.0, i % 4) for i in range(80)]
+    df = spark.createDataFrame(rows, "features array<double>, label int, weight double, fold int")
+    zeros, ones = np.zeros(3), np.ones(3)
+    specs = {0: batched.Spec(-1, "logistic", 1.0, zeros, ones), 1: batched.Spec(2, "logistic", 0.3, zeros, ones)}
+    got = batched.train(df, specs, max_steps=200, tol=1e-10)
+    full = mdl.fit_logistic(df, 1.0, "l2")
+    held = mdl.fit_logistic(df.filter(F.col("fold") != 2), 0.3, "l2")
+    assert np.allclose(got[0], np.r_[full.coefficients, full.intercept], atol=1e-4)
+    assert np.allclose(got[1], np.r_[held.coefficients, held.intercept], atol=1e-4)
