@@ -9,7 +9,6 @@ the test suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fallwatch.functions.channels import CHANNELS
 from fallwatch.operators import features as feat
