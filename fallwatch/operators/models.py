@@ -201,15 +201,15 @@ class KernelMap:
 MAX_LANDMARKS = 300
 
 
-def fit_kernel_map(train: DataFrame, gamma: float, max_landmarks: int = MAX_LANDMARKS) -> KernelMap:
-    """Landmarks are the training rows with the smallest id hashes, at most ``max_landmarks``.
-
-    With every training row a landmark the map reproduces the kernel exactly
-    on training rows; beyond the bound it is the Nystroem approximation.
-    """
+def pick_landmarks(train: DataFrame, max_landmarks: int = MAX_LANDMARKS) -> np.ndarray:
+    """Feature rows of the training rows with the smallest id hashes, at most ``max_landmarks``."""
     picked = (train.select("features", F.md5(F.col("recording_id")).alias("_h"))
               .orderBy("_h").limit(max_landmarks).collect())
-    lm = np.array([r["features"] for r in picked], dtype=float)
+    return np.array([r["features"] for r in picked], dtype=float)
+
+
+def kernel_map(lm: np.ndarray, gamma: float) -> KernelMap:
+    """Nystroem map for landmark rows ``lm`` (in the space the kernel is taken in)."""
     sq = (lm * lm).sum(1)[:, None] + (lm * lm).sum(1)[None, :] - 2 * lm @ lm.T
     K = np.exp(-gamma * np.clip(sq, 0.0, None))
     values, vectors = np.linalg.eigh(K)
@@ -218,6 +218,15 @@ def fit_kernel_map(train: DataFrame, gamma: float, max_landmarks: int = MAX_LAND
     return KernelMap(lm, proj, gamma)
 
 
+def fit_kernel_map(train: DataFrame, gamma: float, max_landmarks: int = MAX_LANDMARKS) -> KernelMap:
+    """Landmarks are the training rows with the smallest id hashes, at most ``max_landmarks``.
+
+    With every training row a landmark the map reproduces the kernel exactly
+    on training rows; beyond the bound it is the Nystroem approximation.
+    """
+    return kernel_map(pick_landmarks(train, max_landmarks), gamma)
+
+
 def fit_rbf_svm(train: DataFrame, C: float, gamma: float, max_iter: int = 1000,
                 tol: float = 1e-9) -> tuple[KernelMap, LinearModel]:
     kmap = fit_kernel_map(train, gamma)

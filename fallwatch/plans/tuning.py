@@ -110,16 +110,34 @@ def linear_models(family: str, data: DataFrame, n_folds: int, candidates: list[d
             return job, ("kernel", model, sc)
         return job, ("linear", model, sc)
 
-    # L2 logistic models of every fold and candidate advance together, one
-    # pass per optimiser step; the rest are fitted one by one with MLlib.
-    together = [j for j in jobs if family == "logistic" and candidates[j[1]]["penalty"] == "l2"]
+    # L2 logistic and all SVM models of every fold and candidate advance
+    # together, one pass per optimiser step; the rest are fitted one by one.
+    together = [j for j in jobs if family == "svm"
+                or (family == "logistic" and candidates[j[1]]["penalty"] == "l2")]
     out = {}
     if together:
-        specs = {i: batched.Spec(f, "logistic", candidates[c]["C"], scalers[f].mean, scalers[f].scale)
-                 for i, (f, c) in enumerate(together)}
+        specs = {}
+        maps = {}
+        landmarks = {}
+        for i, (f, c) in enumerate(together):
+            p = candidates[c]
+            sc = scalers[f]
+            if family == "logistic":
+                specs[i] = batched.Spec(f, "logistic", p["C"], sc.mean, sc.scale)
+            elif p.get("kernel", "linear") == "linear":
+                specs[i] = batched.Spec(f, "hinge", p["C"], sc.mean, sc.scale)
+            else:
+                if f not in landmarks:
+                    pool_rows = weighted.filter(F.col("fold") != f) if f >= 0 else weighted
+                    landmarks[f] = (mdl.pick_landmarks(pool_rows) - sc.mean) / sc.scale
+                kmap = mdl.kernel_map(landmarks[f], p["gamma"])
+                maps[i] = kmap
+                specs[i] = batched.Spec(f, "hinge", p["C"], sc.mean, sc.scale, kmap.landmarks, kmap.proj,
+                                        kmap.gamma)
         thetas = batched.train(weighted, specs, max_steps=max_iter, tol=tol)
         for i, (f, c) in enumerate(together):
-            out[(f, c)] = ("linear", mdl.LinearModel(thetas[i][:-1], float(thetas[i][-1])), scalers[f])
+            model = mdl.LinearModel(thetas[i][:-1], float(thetas[i][-1]))
+            out[(f, c)] = ("kernel", (maps[i], model), scalers[f]) if i in maps else ("linear", model, scalers[f])
     rest = [j for j in jobs if j not in set(together)]
     with ThreadPoolExecutor(THREADS) as pool:
         out.update(dict(pool.map(fit, rest)))

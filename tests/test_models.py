@@ -118,3 +118,20 @@ def test_batched_logistic_matches_single_fits(spark):
     held = mdl.fit_logistic(df.filter(F.col("fold") != 2), 0.3, "l2")
     assert np.allclose(got[0], np.r_[full.coefficients, full.intercept], atol=1e-4)
     assert np.allclose(got[1], np.r_[held.coefficients, held.intercept], atol=1e-4)
+
+
+def test_batched_hinge_reaches_the_svm_optimum(spark):
+    from fallwatch.operators import batched
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(80, 3))
+    y = (x @ np.array([1.0, -1.0, 0.3]) + rng.normal(scale=0.7, size=80) > 0).astype(int)
+    rows = [([float(v) for v in x[i]], int(y[i]), 10.0 if y[i] else 1.0, 0) for i in range(80)]
+    df = spark.createDataFrame(rows, "features array<double>, label int, weight double, fold int")
+    got = batched.train(df, {0: batched.Spec(-1, "hinge", 1.0, np.zeros(3), np.ones(3))}, max_steps=200, tol=1e-10)[0]
+    ref = mdl.fit_linear_svm(df, 1.0)
+    t = np.where(y == 1, 1.0, -1.0)
+    w = np.where(y == 1, 10.0, 1.0)
+
+    def objective(beta, b):
+        return 0.5 * beta @ beta + (w * np.maximum(0.0, 1 - t * (x @ beta + b))).sum()
+    assert objective(got[:-1], got[-1]) <= objective(ref.coefficients, ref.intercept) * (1 + 1e-3) + 1e-6
