@@ -100,7 +100,7 @@ def write_results(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the stored tables.
+# The same results stated in plain SQL over the stored tables.
 
 _COUNTS = """
 s AS (SELECT DISTINCT * FROM model_scores),

@@ -129,7 +129,7 @@ def explore_pca_variance(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the stored tables.
+# The same results stated in plain SQL over the stored tables.
 
 _TABLE_CTE = ingest.FEATURES_SQL_CTE + """,
 ft AS (SELECT recording_id, subject, repetition, split, fall,

@@ -115,7 +115,7 @@ def feature_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the stored tables.
+# The same results stated in plain SQL over the stored tables.
 
 _LISTED_SQL = f"""
 listed AS (

@@ -48,7 +48,7 @@ def explore_class_profiles(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the stored tables.
+# The same results stated in plain SQL over the stored tables.
 
 _CHANNELS = ", ".join(CHANNELS)
 

@@ -1,4 +1,4 @@
-"""Model-score reports against their reference SQL and hand-computed cases."""
+"""Model-score reports against their plain-SQL statement and hand-computed cases."""
 
 from __future__ import annotations
 

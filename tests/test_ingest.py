@@ -1,4 +1,4 @@
-"""Load jobs against their reference SQL, on regular and dirty tables."""
+"""Load jobs against their plain-SQL statement, on regular and dirty tables."""
 
 from __future__ import annotations
 

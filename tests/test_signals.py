@@ -1,4 +1,4 @@
-"""Resampling and class profiles: reference SQL, known answers and index gaps."""
+"""Resampling and class profiles: plain-SQL statement, known answers and index gaps."""
 
 from __future__ import annotations
 
