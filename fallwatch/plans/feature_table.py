@@ -51,7 +51,7 @@ def fit_rows(table: DataFrame) -> DataFrame:
     return table.filter((F.col("split") == "train") & no_null_feature())
 
 
-def test_rows(table: DataFrame) -> DataFrame:
+def held_out_rows(table: DataFrame) -> DataFrame:
     return table.filter((F.col("split") == "test") & no_null_feature())
 
 

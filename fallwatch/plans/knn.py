@@ -17,7 +17,7 @@ from fallwatch.operators import evaluation as ev
 from fallwatch.operators import splits
 from fallwatch.operators.decomposition import fit_fold_pcas, fit_pca, model_table, project_by_model, project_with
 from fallwatch.operators.neighbors import nearest_neighbors, predicted, votes
-from fallwatch.plans.feature_table import DIM, fit_rows, run_feature_job, test_rows
+from fallwatch.plans.feature_table import DIM, fit_rows, run_feature_job, held_out_rows
 from fallwatch.plans.presets import KNN_COMPONENTS
 from fallwatch.session import scratch_path
 from fallwatch.sources.sinks import store, write_results
@@ -25,7 +25,7 @@ from fallwatch.sources.sinks import store, write_results
 
 def classify(table: DataFrame, k: int, p: int, components: int = KNN_COMPONENTS) -> DataFrame:
     """Score test rows against all training rows: recording_id, label, score, prediction."""
-    train, test = fit_rows(table), test_rows(table)
+    train, test = fit_rows(table), held_out_rows(table)
     model = fit_pca(train, DIM)
     points = (project_with(train, model, components).select(
         F.lit(0).alias("model"), F.col("recording_id").alias("id"), "label", F.col("pcs").alias("vec"),

@@ -16,7 +16,7 @@ from fallwatch.operators import models as mdl
 from fallwatch.operators import splits
 from fallwatch.operators.decomposition import fit_fold_pcas, model_table
 from fallwatch.operators.scaling import fit_scaler, no_null_feature, standardize
-from fallwatch.plans.feature_table import DIM, fit_rows, run_feature_job, test_rows
+from fallwatch.plans.feature_table import DIM, fit_rows, run_feature_job, held_out_rows
 
 FALL_WEIGHT = 10.0
 
@@ -31,7 +31,7 @@ def scaled_sets(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFram
     fit = fit_rows(table)
     scaler = fit_scaler(fit, DIM)
     return (mdl.sized(weighted(standardize(fit, scaler))),
-            weighted(standardize(test_rows(table), scaler)))
+            weighted(standardize(held_out_rows(table), scaler)))
 
 
 def coefficient_table(spark: SparkSession, model: mdl.LinearModel, intercept: bool = True) -> DataFrame:
@@ -110,7 +110,7 @@ def svm_probability(spark: SparkSession, base_dir: str, C: float = 1.0, folds: i
 def _forest_sets(spark: SparkSession, base_dir: str):
     table = run_feature_job(spark, base_dir)["features"]
     fit = fit_rows(table).withColumn("weight", F.lit(1.0))
-    test = test_rows(table).withColumn("weight", F.lit(1.0))
+    test = held_out_rows(table).withColumn("weight", F.lit(1.0))
     return fit, test
 
 

@@ -28,7 +28,7 @@ from fallwatch.operators import evaluation as ev
 from fallwatch.operators import models as mdl
 from fallwatch.operators import splits
 from fallwatch.operators.decomposition import column_means, fit_fold_pcas, fit_pca
-from fallwatch.plans.feature_table import DIM, fit_rows, run_feature_job, test_rows
+from fallwatch.plans.feature_table import DIM, fit_rows, run_feature_job, held_out_rows
 from fallwatch.plans.models import importance_table
 from fallwatch.plans.presets import CLASS_WEIGHT, CURVES, SEARCHES
 from fallwatch.session import scratch_path
@@ -294,7 +294,7 @@ def tune_and_evaluate(spark: SparkSession, base_dir: str, family: str, out_dir:
     write_results(ev.roc_curve(oof, ["fold"]), f"{out}/fold_roc")
     write_results(ev.confusion_matrix(oof, ["fold"]), f"{out}/fold_confusion")
 
-    test = test_rows(table).withColumn("fold", F.lit(-1))
+    test = held_out_rows(table).withColumn("fold", F.lit(-1))
     refit = {(-1, best): fitted[(-1, best)]}
     if family == "forest":
         test_scores = forest_scores_all(test, refit, [-1])
