@@ -1,13 +1,14 @@
 """Session helpers: a tuned SparkSession builder and the shared scratch folder.
 
 Jobs that cut lineage or keep streaming state write into the folder the
-cluster names in ``spark.checkpoint.dir``.  The library never invents a
-machine-local folder; callers that run without a cluster setting (tests,
-local runs) set one before calling in.
+cluster names in ``spark.checkpoint.dir``.  On a cluster that setting is
+required; only a single-machine (``local``) session without it falls back
+to a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,10 @@ def shared_dir(spark: SparkSession) -> str:
         found = sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is reachable by all of its executor threads.
+        found = tempfile.mkdtemp(prefix="fallwatch-")
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
