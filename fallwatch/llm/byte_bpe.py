@@ -26,12 +26,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from fallwatch.llm import words
-from fallwatch.llm.merging import merge_symbols
+from fallwatch.llm.merging import PairMerger, gather
 from fallwatch.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 400_000
-LONG_WORD = 64
 # The word pattern of byte-level BPE models of this family.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -47,12 +46,6 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Concatenation of the slices ``flat[start:start + size]``."""
-    before = np.cumsum(sizes) - sizes
-    return flat[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
-
-
 class Codec:
     """Encoder and decoder of one tokenizer file, with the words seen so far."""
 
@@ -76,12 +69,8 @@ class Codec:
         left = np.array([vocab[a] for a, _ in pairs], np.int64)
         right = np.array([vocab[b] for _, b in pairs], np.int64)
         merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
-        self.merges = {(a, b): (rank, m) for rank, (a, b, m) in enumerate(
-            zip(left.tolist(), right.tolist(), merged.tolist()))}
-        self.merged = merged
+        self.merger = PairMerger(left, right, merged, np.arange(len(pairs)), self.size)
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
-        order = np.argsort(left * self.size + right)
-        self.pair_keys, self.pair_ranks = (left * self.size + right)[order], order
         # How and when each token is built; single bytes are there from the start.
         self.built = np.full(self.size, -1, np.int64)
         self.built[merged] = np.arange(len(pairs))
@@ -132,9 +121,9 @@ class Codec:
         """
         result = np.ones(len(a), bool)
         open_ = np.arange(len(a))
-        until = np.full(len(a), len(self.pair_keys))  # a merge of this rank or later comes too late
+        until = np.full(len(a), self.merger.never)  # a merge of this rank or later comes too late
         while len(open_):
-            meets = self._ranks(a, b) < until
+            meets = self.merger.ranks(a, b) < until
             result[open_[meets]] = False
             # Undo the later of the two last merges; of equals, the right one was later.
             left_later = self.built[a] > self.built[b]
@@ -146,48 +135,6 @@ class Codec:
             open_ = open_[go]
         return result
 
-    def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Rank of the merge of each pair, or the number of merges where there is none."""
-        keys = a * self.size + b
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], len(self.pair_keys))
-
-    def merge(self, raw: list[bytes]) -> list[list[int]]:
-        """Exact merging: each round does the first least-ranked merge of every word that still has one.
-
-        Words over ``LONG_WORD`` bytes would need many rounds and are merged one by one.
-        """
-        never = len(self.pair_keys)
-        out: dict[int, list[int]] = {
-            k: merge_symbols(self.byte_ids[np.frombuffer(w, np.uint8)].tolist(), lambda a, b: self.merges.get((a, b)))
-            for k, w in enumerate(raw) if len(w) > LONG_WORD}
-        short = [k for k in range(len(raw)) if k not in out]
-        sizes = np.array([len(raw[k]) for k in short], np.int64)
-        tokens = self.byte_ids[np.frombuffer(b"".join(raw[k] for k in short), np.uint8)]
-        owner = np.repeat(np.array(short, np.int64), sizes)
-        ranks = np.full(len(tokens), never)
-        inner = np.flatnonzero(owner[1:] == owner[:-1])
-        ranks[inner] = self._ranks(tokens[inner], tokens[inner + 1])
-        while len(tokens):
-            starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-            sizes = np.diff(np.append(starts, len(tokens)))
-            least = np.minimum.reduceat(ranks, starts)
-            done = least == never
-            for k, a, b in zip(owner[starts[done]].tolist(), starts[done].tolist(), (starts + sizes)[done].tolist()):
-                out[k] = tokens[a:b].tolist()
-            at = np.flatnonzero(ranks == np.repeat(np.where(done, -1, least), sizes))
-            at = at[np.concatenate([[True], owner[at][1:] != owner[at][:-1]])] if len(at) else at
-            tokens[at] = self.merged[ranks[at]]
-            keep = np.repeat(~done, sizes)
-            keep[at + 1] = False
-            at = (np.cumsum(keep) - 1)[at]
-            tokens, owner, ranks = tokens[keep], owner[keep], ranks[keep]
-            for changed in (at, at[at > 0] - 1):
-                following = np.minimum(changed + 1, len(tokens) - 1)
-                same = (owner[changed] == owner[following]) & (following > changed)
-                ranks[changed] = np.where(same, self._ranks(tokens[changed], tokens[following]), never)
-        return [out[k] for k in range(len(raw))]
-
     def encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of the words, end to end, and the number of ids of each."""
         raw = [w.encode() for w in new]
@@ -199,10 +146,13 @@ class Codec:
         keys, place = np.unique(flat[inner] * self.size + flat[inner + 1], return_inverse=True)
         failing = np.unique(owner[inner[~self.compatible(keys // self.size, keys % self.size)[place]]])
         if len(failing):
-            for k, ids in zip(failing.tolist(), self.merge([raw[k] for k in failing.tolist()])):
-                proposed[k] = ids
-            sizes = np.array([len(p) for p in proposed], np.int64)
-            flat = np.array([i for p in proposed for i in p], np.int64)
+            again = [raw[k] for k in failing.tolist()]
+            merged, merged_sizes = self.merger.merge(
+                self.byte_ids[np.frombuffer(b"".join(again), np.uint8)], np.array([len(w) for w in again], np.int64))
+            starts = np.cumsum(sizes) - sizes
+            starts[failing] = len(flat) + np.cumsum(merged_sizes) - merged_sizes
+            sizes[failing] = merged_sizes
+            flat = gather(np.concatenate([flat, merged]), starts, sizes)
         return flat.astype(np.int32), sizes
 
     def _words(self, text: str) -> list[str]:
