@@ -29,9 +29,9 @@ UNKNOWN = "unknown"
 
 #: Topic to a pattern that marks it; the first match counts, other texts are ``general``.
 TOPICS = {
-    "legal": r"(?i)licen[cs]e|copyright|warrant(y|ies)|all rights reserved",
-    "contact": r"[\w.]+@\w+\.\w+|\+\d[\d ()-]{7,}",
-    "tables": r"\|[^|\n]*\|",
+    "legal": r"[Ll]icen[cs]e|[Cc]opyright|[Ww]arrant[yi]",
+    "contact": r"\w@\w|\+\d[\d ()-]{7}",
+    "tables": r" \| ",
 }
 
 
@@ -87,10 +87,9 @@ def calibrate(docs: DataFrame, targets: dict[str, DataFrame] | None = None) -> D
     keeps all its documents.  A hash of the id draws, so a rerun selects the same documents.
     Documents without words are never selected.
     """
-    keyed = token_cells(docs)
-    cells = keyed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
     shared_dir(docs.sparkSession)
-    cells = cells.checkpoint()
+    keyed = token_cells(docs).checkpoint()  # a few bytes per document, so the texts are read once
+    cells = keyed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).checkpoint()
     weights = rake(cells, targets or {m: default_targets(cells, m) for m in MARGINS})
     most = weights.agg(F.max(F.col("weight") / F.col("tokens"))).first()[0] or 1.0
     rates = weights.select(*MARGINS, (F.col("weight") / F.col("tokens") / F.lit(most)).alias("rate"))

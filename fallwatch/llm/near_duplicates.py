@@ -2,12 +2,14 @@
 
 1. Each text's minima are hashed in bands, and one bit of each minimum is kept.
 2. Documents with equal shingle sets are one class; only its smallest id goes on.
-3. Documents that share a band are candidates.  First each is compared with the
-   band's smallest id only.  Then bands that still hold more than one connected
-   component are compared across components.  A large group of copies thus costs
-   one comparison per member, and no link between components is skipped.
-4. Bit counts estimate the similarity of candidates; likely pairs are confirmed
-   by intersecting their full sets.
+3. Documents that share a band are candidates.  Each is compared with the band's
+   most central one only, which has most in common with the others, so a large
+   group of copies costs one comparison per member.  Bit counts estimate the
+   similarity, and likely pairs are confirmed by intersecting their full sets.
+4. Documents in bands that still hold several connected components are compared
+   across components.  Many of them only share a common passage.  Two similar
+   sets must share one of their rarest quarter of shingles, so only pairs that do
+   are compared, and no link is lost.
 5. Links are joined to connected components by star contraction.
 
 A band misses a pair at the threshold with chance 1 - 0.75**5, all 60 bands
@@ -31,7 +33,7 @@ LEAST_PERCENT = 75
 BINS = 512
 BANDS, BAND_ROWS = 60, 5
 # Estimates scatter by 0.03; a pair that is this far below the threshold cannot be a link.
-ESTIMATE_MARGIN = 0.2
+ESTIMATE_MARGIN = 0.15
 
 _SIGNED = ("doc_id long, n_shingles long, set_sum long, set_mix long, bits array<long>, bands array<long>")
 
@@ -95,6 +97,35 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = smaller.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
 
 
+def _mixed(keyed: DataFrame, component: DataFrame) -> DataFrame:
+    """Rows (``key``, ``doc_id``) of keys that occur in several components, with the ``component`` and the key's ``largest``."""
+    placed = (keyed.join(component, "doc_id", "left")
+              .withColumn("component", F.coalesce("component_id", "doc_id")).drop("component_id"))
+    mixed = (placed.groupBy("key", "component").count().groupBy("key")
+             .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
+             .where("n > 1").drop("n"))
+    return placed.join(mixed, "key")
+
+
+def _rarest_shingles(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows (``key``, ``doc_id``, ``size``, ``rest``) with the rarest shingles of the chosen documents.
+
+    ``rest`` is the number of shingles from this one on, in order of rarity.
+
+    Sets with at least p % in common share p % of either set, so they meet within the first (100 - p) % of
+    both, plus one, in any common order.
+    """
+    sets = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").mapInArrow(
+        _full_sets, "doc_id long, shingles array<long>").distinct()
+    single = sets.select("doc_id", F.explode("shingles").alias("key")).checkpoint()
+    ranked = (single.join(single.groupBy("key").count(), "key").groupBy("doc_id")
+              .agg(F.array_sort(F.collect_list(F.struct("count", "key"))).alias("ranked")))
+    most = F.floor(F.size("ranked") * (100 - LEAST_PERCENT) / 100).cast("int") + 1
+    return (ranked.select("doc_id", F.size("ranked").alias("size"),
+                          F.posexplode(F.slice("ranked", F.lit(1), most)).alias("place", "item"))
+            .select("item.key", "doc_id", "size", (F.col("size") - F.col("place")).alias("rest")))
+
+
 def _confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b) whose full shingle sets are similar enough."""
     known = signed.select("doc_id", "n_shingles", "bits").distinct()
@@ -134,21 +165,27 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = linked.groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     members = (linked.join(classes.select(F.col("class_id").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
                .select("doc_id", F.explode("bands").alias("band")).distinct())
-    buckets = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     # Only bands with several documents matter from here on.
-    met = members.join(buckets.where("first != last").drop("last"), "band").where("doc_id != first").checkpoint()
-    links = _confirm(met.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), signed, docs)
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    met = members.join(sizes, "band").checkpoint()
+    # An original shares more bands with its copies than they do with each other.
+    central = met.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
+    middle = met.join(central, "doc_id").groupBy("band").agg(
+        F.max_by("doc_id", F.struct("centrality", -F.col("doc_id"))).alias("middle"))
+    met = met.join(middle, "band").where("doc_id != middle").select("band", "doc_id", "middle").checkpoint()
+    links = _confirm(met.select(F.greatest("doc_id", "middle").alias("a"), F.least("doc_id", "middle").alias("b"))
+                     .distinct(), signed, docs)
 
     component = connected_components(links)
-    placed = met.join(component, "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
-    sizes = placed.groupBy("band", "component").count()
-    mixed = (sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    placed = placed.join(mixed, "band").checkpoint()
-    others = placed.where("component != largest").select("band", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-    across = (others.join(placed.select("band", F.col("doc_id").alias("b"), "component"), "band")
-              .where("of_a != component").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    unsettled = _mixed(met.select(F.col("band").alias("key"), "doc_id").union(met.select("band", "middle")).distinct(),
+                       component).select("doc_id").distinct()
+    placed = _mixed(_rarest_shingles(docs, unsettled), component).checkpoint()
+    others = placed.where("component != largest").select(
+        "key", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "size", "rest")])
+    # From the first shingle that two sets share, the rest of either must hold all that they need in common.
+    enough = (100 + LEAST_PERCENT) * F.least("rest", "rest_a") >= LEAST_PERCENT * (F.col("size") + F.col("size_a"))
+    across = (others.join(placed, "key").where((F.col("component") != F.col("component_a")) & enough)
+              .select(F.greatest("doc_id", "doc_id_a").alias("a"), F.least("doc_id", "doc_id_a").alias("b")).distinct())
     component = connected_components(links.union(_confirm(across, signed, docs)))
 
     named = classes.join(component.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select(
