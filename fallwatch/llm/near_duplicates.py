@@ -164,7 +164,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     linked = signed.where("doc_id is not null and n_shingles > 0")
     classes = linked.groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     members = (linked.join(classes.select(F.col("class_id").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
-               .select("doc_id", F.explode("bands").alias("band")).distinct())
+               .select("doc_id", F.explode("bands").alias("band")))
     # Only bands with several documents matter from here on.
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     met = members.join(sizes, "band").checkpoint()
@@ -186,7 +186,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     enough = (100 + LEAST_PERCENT) * F.least("rest", "rest_a") >= LEAST_PERCENT * (F.col("size") + F.col("size_a"))
     across = (others.join(placed, "key").where((F.col("component") != F.col("component_a")) & enough)
               .select(F.greatest("doc_id", "doc_id_a").alias("a"), F.least("doc_id", "doc_id_a").alias("b")).distinct())
-    component = connected_components(links.union(_confirm(across, signed, docs)))
+    settled = component.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
+    component = connected_components(settled.union(_confirm(across, signed, docs)))
 
     named = classes.join(component.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select(
         *same, F.coalesce("component_id", "class_id").alias("component_id"))
