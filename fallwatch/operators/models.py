@@ -55,8 +55,19 @@ def total_weight(df: DataFrame, weight: str = "weight") -> float:
 
 
 def _vectors(df: DataFrame, constant: bool = False) -> DataFrame:
-    feats = F.concat(F.col("features"), F.array(F.lit(1.0))) if constant else F.col("features")
-    return df.select(array_to_vector(feats).alias("fv"), F.col("label").cast("double").alias("label"),
+    """Columns for MLlib's fits; ``constant`` appends a feature of 1 that is penalised like any other.
+
+    MLlib gives a column that never varies the coefficient 0.  Half of the rows are therefore mirrored,
+    features and class alike, which leaves every row's loss as it is.
+    """
+    label = F.col("label").cast("double")
+    if not constant:
+        return df.select(array_to_vector("features").alias("fv"), label.alias("label"),
+                         F.col("weight").cast("double").alias("weight"))
+    mirrored = F.pmod(F.xxhash64("features"), F.lit(2)) == 1
+    sign = F.when(mirrored, -1.0).otherwise(1.0)
+    feats = F.transform(F.concat("features", F.array(F.lit(1.0))), lambda x: x * sign)
+    return df.select(array_to_vector(feats).alias("fv"), F.when(mirrored, 1 - label).otherwise(label).alias("label"),
                      F.col("weight").cast("double").alias("weight"))
 
 

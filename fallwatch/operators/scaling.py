@@ -15,7 +15,7 @@ CONSTANT_TOLERANCE = 1e-12
 
 def safe_scale(std: np.ndarray, mean: np.ndarray) -> np.ndarray:
     std = np.nan_to_num(np.asarray(std, dtype=float), nan=0.0)
-    constant = std <= CONSTANT_TOLERANCE * np.maximum(1.0, np.abs(np.nan_to_num(mean)))
+    constant = std <= CONSTANT_TOLERANCE * np.abs(np.nan_to_num(mean))
     return np.where(constant, 1.0, std)
 
 

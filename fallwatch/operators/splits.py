@@ -27,7 +27,7 @@ def stratified_holdout(df: DataFrame, seed: int = 0, share: float = 0.3,
     """Per class, the first round-half-up(share * n) rows in shuffled order are 'validation'."""
     ranked = row_positions(df, [label], [shuffle_key(seed, id_col), F.col(id_col)], "_pos")
     quota = F.floor(F.col("_n") * F.lit(str(share)).cast("decimal(20,10)") + F.lit(0.5))
-    sized = ranked.join(_class_sizes(df, label), label)
+    sized = ranked.join(F.broadcast(_class_sizes(df, label)), label)
     return sized.withColumn("part", F.when(F.col("_pos") < quota, "validation").otherwise("fit")).drop("_pos", "_n")
 
 
@@ -41,7 +41,7 @@ def stratified_folds(df: DataFrame, k: int = 10, seed: int = 1,
 def ordered_folds(df: DataFrame, k: int = 10, label: str = "label",
                   id_col: str = "recording_id") -> DataFrame:
     """Contiguous blocks per class in id order; sizes differ by at most one, larger first."""
-    ranked = row_positions(df, [label], [F.col(id_col)], "_pos").join(_class_sizes(df, label), label)
+    ranked = row_positions(df, [label], [F.col(id_col)], "_pos").join(F.broadcast(_class_sizes(df, label)), label)
     q = F.floor(F.col("_n") / k)
     r = F.col("_n") - q * k
     big = r * (q + 1)

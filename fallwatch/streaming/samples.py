@@ -58,7 +58,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _clean_rows(batch: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows of accepted files, first copy per key; quarantined paths with reasons)."""
-    judged = batch.join(F.broadcast(verdicts), "path", "left")
+    judged = batch.join(verdicts, "path", "left")
     rejected = (judged.filter(F.col("reason").isNotNull() | F.col("recording_id").isNull())
                 .select("path", F.coalesce(F.col("reason"), F.lit("not_listed")).alias("reason")).distinct())
     accepted = judged.filter(F.col("reason").isNull() & F.col("recording_id").isNotNull())
@@ -66,7 +66,7 @@ def _clean_rows(batch: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataF
                           [TIME_COLUMN, *CHANNELS])
     meta = verdicts.filter(F.col("reason").isNull()).select("path", "recording_id", "movement", "repetition",
                                                             "subject")
-    clean = kept.join(F.broadcast(meta), "path").select(
+    clean = kept.join(meta, "path").select(
         "recording_id", "movement", "repetition", "subject", F.col("row_idx").alias("sample_idx"),
         (F.col(TIME_COLUMN) * F.lit(1.0 / SAMPLE_RATE_HZ)).alias("time_s"),
         *[nan_to_null(F.col(c)).alias(c) for c in CHANNELS])
