@@ -14,12 +14,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fallwatch.operators.hinge import fit_hinge
+
 INTERCEPT = "(intercept)"
 ZERO_BELOW = 1e-6
 
@@ -94,13 +96,9 @@ def fit_logistic(df: DataFrame, C: float, penalty: str = "l2", max_iter: int = 1
     return LinearModel(coefs[:-1], float(coefs[-1]))
 
 
-def fit_linear_svm(df: DataFrame, C: float, max_iter: int = 1000, tol: float = 1e-9) -> LinearModel:
+def fit_linear_svm(df: DataFrame, C: float) -> LinearModel:
     """0.5 |beta|^2 + C sum w max(0, 1 - y m), intercept free."""
-    W = total_weight(df)
-    svc = LinearSVC(featuresCol="fv", labelCol="label", weightCol="weight", regParam=1.0 / (C * W),
-                    standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    model = svc.fit(_vectors(df))
-    return LinearModel(model.coefficients.toArray(), float(model.intercept))
+    return LinearModel(*fit_hinge(df, C))
 
 
 # ---------------------------------------------------------------------------
@@ -124,7 +122,6 @@ def class_moments(df: DataFrame, dim: int, group: str | None = None, center: np.
 
 def solve_least_squares(per_label: dict, mean: np.ndarray, scale: np.ndarray, center: np.ndarray,
                         alpha: float, penalty: str, weights: dict[int, float],
-                        max_sweeps: int = 20000, tol: float = 1e-10,
                         start: LinearModel | None = None) -> LinearModel:
     """Exact minimiser of (1/n) sum w 0.5 (y - beta.z - b)^2 + alpha * pen(beta).
 
@@ -153,32 +150,44 @@ def solve_least_squares(per_label: dict, mean: np.ndarray, scale: np.ndarray, ce
         reg[dim, dim] = 0.0
         theta = np.linalg.lstsq(Q + reg, c, rcond=None)[0]
         return LinearModel(theta[:dim], float(theta[dim]))
-    # Coordinate descent on the quadratic form; stops when no coefficient moves
-    # by more than ``tol`` relative to the largest one.
-    theta = np.zeros(dim + 1)
-    theta[dim] = c[dim] / Q[dim, dim] if Q[dim, dim] > 0 else 0.0
-    if start is not None:
-        theta[:dim], theta[dim] = start.coefficients, start.intercept
-    thresh = n * alpha
-    diag = np.diag(Q).copy()
-    rows = [Q[j] for j in range(dim + 1)]
-    active = [j for j in range(dim + 1) if diag[j] > 0]
-    for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in active:
-            rho = c[j] - rows[j] @ theta + diag[j] * theta[j]
-            if j == dim:
-                new = rho / diag[j]
-            else:
-                new = (rho - thresh) / diag[j] if rho > thresh else (rho + thresh) / diag[j] if rho < -thresh else 0.0
-            change = abs(new - theta[j])
-            if change > biggest:
-                biggest = change
-            theta[j] = new
-        if biggest <= tol * max(1.0, np.abs(theta).max()):
-            break
-    beta = np.where(np.abs(theta[:dim]) < ZERO_BELOW, 0.0, theta[:dim])
-    return LinearModel(beta, float(theta[dim]))
+    # The best intercept is linear in the coefficients, which leaves a problem in these alone.
+    inner, total, cross = Q[:dim, :dim], Q[dim, dim], Q[:dim, dim]
+    beta = lasso(inner - np.outer(cross, cross) / total, c[:dim] - cross * c[dim] / total, n * alpha,
+                 None if start is None else start.coefficients)
+    return LinearModel(beta, float((c[dim] - cross @ beta) / total))
+
+
+def lasso(A: np.ndarray, c: np.ndarray, penalty: float, start: np.ndarray | None = None,
+          tol: float = 1e-8, max_steps: int = 500_000) -> np.ndarray:
+    """Minimiser of 0.5 x.A.x - c.x + penalty |x|_1 for a positive semidefinite ``A``.
+
+    Accelerated proximal gradient steps find which coefficients are not 0 and their signs; the linear
+    system for these then gives their exact values.  Returns only a point whose optimality conditions hold
+    within ``tol`` of the penalty, and raises otherwise.
+    """
+    step = 1 / max(np.linalg.eigvalsh(A)[-1], 1e-300)
+
+    def violation(x: np.ndarray) -> float:
+        slope = A @ x - c
+        return float(np.where(x != 0, np.abs(slope + penalty * np.sign(x)), np.abs(slope) - penalty).max())
+
+    x = np.zeros(len(c)) if start is None else start.copy()
+    ahead, momentum = x, 1.0
+    for k in range(max_steps):
+        moved = ahead - step * (A @ ahead - c)
+        new = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
+        if (ahead - new) @ (new - x) > 0:
+            momentum = 1.0
+        following = (1 + np.sqrt(1 + 4 * momentum ** 2)) / 2
+        ahead, x, momentum = new + (momentum - 1) / following * (new - x), new, following
+        if k % 100 == 0:
+            used = np.flatnonzero(x)
+            exact = np.zeros_like(x)
+            exact[used] = np.linalg.lstsq(A[np.ix_(used, used)], c[used] - penalty * np.sign(x[used]), rcond=None)[0]
+            for point in (exact, x):
+                if violation(point) <= tol * penalty:
+                    return point
+    raise RuntimeError(f"the L1 fit is not optimal after {max_steps} steps")
 
 
 # ---------------------------------------------------------------------------
@@ -238,11 +247,13 @@ def fit_kernel_map(train: DataFrame, gamma: float, max_landmarks: int = MAX_LAND
     return kernel_map(pick_landmarks(train, max_landmarks), gamma)
 
 
-def fit_rbf_svm(train: DataFrame, C: float, gamma: float, max_iter: int = 1000,
-                tol: float = 1e-9) -> tuple[KernelMap, LinearModel]:
-    kmap = fit_kernel_map(train, gamma)
-    mapped = kmap.features(train).withColumn("features", F.col("phi")).drop("phi")
-    return kmap, fit_linear_svm(mapped.cache(), C, max_iter, tol)
+def fit_rbf_svm(train: DataFrame, C: float, gamma: float,
+                max_landmarks: int = MAX_LANDMARKS) -> tuple[KernelMap, LinearModel]:
+    kmap = fit_kernel_map(train, gamma, max_landmarks)
+    mapped = kmap.features(train).withColumn("features", F.col("phi")).drop("phi").cache()
+    model = fit_linear_svm(mapped, C)
+    mapped.unpersist()
+    return kmap, model
 
 
 # ---------------------------------------------------------------------------

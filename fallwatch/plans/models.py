@@ -15,7 +15,7 @@ from fallwatch.functions.channels import FEATURE_NAMES
 from fallwatch.operators import models as mdl
 from fallwatch.operators import splits
 from fallwatch.operators.decomposition import fit_fold_pcas, model_table
-from fallwatch.operators.scaling import fit_scaler, no_null_feature, standardize
+from fallwatch.operators.scaling import fit_scaler, standardize
 from fallwatch.plans.feature_table import DIM, fit_rows, run_feature_job, held_out_rows
 
 FALL_WEIGHT = 10.0
@@ -77,11 +77,15 @@ def _both(fit: DataFrame, test: DataFrame) -> DataFrame:
     return fit.unionByName(test)
 
 
-def svm_rbf(spark: SparkSession, base_dir: str, C: float = 1.0, gamma: float | None = None) -> DataFrame:
-    """Margins of every scored recording; gamma defaults to 1 / (features x variance) = 1/63."""
+def svm_rbf(spark: SparkSession, base_dir: str, C: float = 1.0, gamma: float | None = None,
+            max_landmarks: int = mdl.MAX_LANDMARKS) -> DataFrame:
+    """Margins of every scored recording; gamma defaults to 1 / (features x variance) = 1/63.
+
+    The kernel is exact for up to ``max_landmarks`` training recordings and approximated from as many beyond.
+    """
     fit, test = scaled_sets(spark, base_dir)
     g = gamma if gamma is not None else 1.0 / DIM
-    kmap, model = mdl.fit_rbf_svm(fit, C, g)
+    kmap, model = mdl.fit_rbf_svm(fit, C, g, max_landmarks)
     mapped = kmap.features(_both(fit, test))
     margin = model.margin(F.col("phi"))
     return mapped.select("recording_id", "split", "label", margin.alias("margin"),
@@ -95,7 +99,7 @@ def svm_probability(spark: SparkSession, base_dir: str, C: float = 1.0, folds: i
     folded = mdl.sized(splits.stratified_folds(fit, k=folds, seed=seed))
     out_of_fold = None
     for f in range(folds):
-        model = mdl.fit_linear_svm(folded.filter(F.col("fold") != f), C, max_iter=200, tol=1e-6)
+        model = mdl.fit_linear_svm(folded.filter(F.col("fold") != f), C)
         part = folded.filter(F.col("fold") == f).select("label", model.margin(F.col("features")).alias("m"))
         out_of_fold = part if out_of_fold is None else out_of_fold.unionByName(part)
     calib = out_of_fold.select(F.array("m").alias("features"), "label", F.lit(1.0).alias("weight"))
@@ -167,21 +171,6 @@ def decision_grid(spark: SparkSession, base_dir: str, columns: tuple[str, str] =
                        margin.alias("margin"), F.when(margin > 0, 1).otherwise(0).alias("prediction"))
 
 
-def scale_by_fold(data: DataFrame, n_folds: int) -> DataFrame:
-    """Each row z-scored once per fold model, with that model's fit rows' statistics.
-
-    Returns the rows with ``model`` (the held-out fold) and ``role``
-    ('train' outside the fold, 'validation' inside it).
-    """
-    spark = data.sparkSession
-    table = model_table(spark, fit_fold_pcas(data, DIM, "fold", folds=list(range(n_folds))), 0)
-    copies = data.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))))
-    joined = copies.join(F.broadcast(table.drop("_comps")), "model")
-    z = F.transform(F.col("features"), lambda x, i: (x - F.get(F.col("_mean"), i)) / F.get(F.col("_scale"), i))
-    return (joined.withColumn("features", z).drop("_mean", "_scale")
-            .withColumn("role", F.when(F.col("fold") == F.col("model"), "validation").otherwise("train")))
-
-
 def model_chain(spark: SparkSession, base_dir: str, n_folds: int = 5, seed: int = 1, C: float = 1.0,
                 components: int | None = 15) -> DataFrame:
     """Out-of-fold margins of scaler -> PCA -> weighted logistic, all refitted per fold."""
@@ -202,7 +191,3 @@ def model_chain(spark: SparkSession, base_dir: str, n_folds: int = 5, seed: int
             F.when(margin > 0, 1).otherwise(0).alias("prediction"))
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def no_nulls(df: DataFrame) -> DataFrame:
-    return df.filter(no_null_feature())

@@ -8,7 +8,7 @@ every row under every (fold, candidate) model is a join with one small
 coefficient table, whose size is fixed by the grid and fold count.
 
 Least-squares candidates are solved on the driver from per-(fold, class)
-moment sums of one pass; MLlib fits (logistic, SVM, forest) run concurrently
+moment sums of one pass; MLlib fits (logistic, forest) run concurrently
 from a thread pool, since each is a short distributed job.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions import classification as cls
 from fallwatch.functions.channels import FEATURE_NAMES
-from fallwatch.operators import batched
+from fallwatch.operators import batched, forests
 from fallwatch.operators import evaluation as ev
 from fallwatch.operators import models as mdl
 from fallwatch.operators import splits
@@ -37,8 +38,6 @@ from fallwatch.sources.sinks import store, write_results
 THREADS = 8
 SEARCH_ITER, SEARCH_TOL = 100, 1e-6
 
-PATH_SWEEPS = 1000
-
 
 def params_text(params: dict) -> str:
     return ";".join(f"{k}={v}" for k, v in params.items())
@@ -59,14 +58,6 @@ def _standardized(df: DataFrame, mean: np.ndarray, scale: np.ndarray) -> DataFra
     return df.withColumn("features", F.transform("features", lambda x, i: (x - F.get(means, i)) / F.get(scales, i)))
 
 
-def _fit_linear(family: str, train: DataFrame, params: dict, max_iter: int, tol: float):
-    if family == "logistic":
-        return mdl.fit_logistic(train, params["C"], params["penalty"], max_iter, tol)
-    if params.get("kernel", "linear") == "linear":
-        return mdl.fit_linear_svm(train, params["C"], max_iter, tol)
-    return mdl.fit_rbf_svm(train, params["C"], params["gamma"], max_iter, tol)
-
-
 def linear_models(family: str, data: DataFrame, n_folds: int, candidates: list[dict],
                   max_iter: int = SEARCH_ITER, tol: float = SEARCH_TOL, refit: bool = True) -> dict:
     """(fold, candidate) -> fitted model, each fitted on the rows outside the fold.
@@ -95,7 +86,7 @@ def linear_models(family: str, data: DataFrame, n_folds: int, candidates: list[d
             p = candidates[c]
             key = (f, p["penalty"])
             model = mdl.solve_least_squares(part, sc.mean, sc.scale, center, p["alpha"], p["penalty"], weights,
-                                            max_sweeps=PATH_SWEEPS, tol=1e-8, start=previous.get(key))
+                                            start=previous.get(key))
             previous[key] = model
             out[(f, c)] = ("linear", model, sc)
         weighted.unpersist()
@@ -105,10 +96,8 @@ def linear_models(family: str, data: DataFrame, n_folds: int, candidates: list[d
         f, c = job
         sc = scalers[f]
         train = _standardized(weighted.filter(F.col("fold") != f) if f >= 0 else weighted, sc.mean, sc.scale)
-        model = _fit_linear(family, train, candidates[c], max_iter, tol)
-        if isinstance(model, tuple):
-            return job, ("kernel", model, sc)
-        return job, ("linear", model, sc)
+        p = candidates[c]
+        return job, ("linear", mdl.fit_logistic(train, p["C"], p["penalty"], max_iter, tol), sc)
 
     # L2 logistic and all SVM models of every fold and candidate advance
     # together, one pass per optimiser step; the rest are fitted one by one.
@@ -201,34 +190,33 @@ def linear_scores(spark: SparkSession, data: DataFrame, fitted: dict, folds: lis
     return out
 
 
-def forest_models(data: DataFrame, n_folds: int, candidates: list[dict], seed: int, refit: bool = True) -> dict:
-    weighted = mdl.sized(data.withColumn("weight", F.lit(1.0)))
+def forest_fold_scores(data: DataFrame, n_folds: int, candidates: list[dict], seed: int) -> DataFrame:
+    """Scores of every row under every (fold, candidate) forest, in the layout of ``linear_scores``.
 
-    def fit(job):
-        f, c = job
-        p = candidates[c]
-        train = weighted.filter(F.col("fold") != f) if f >= 0 else weighted
-        model = mdl.fit_forest(train, p["n_estimators"], p["max_depth"], p.get("min_samples_leaf", 1),
-                               p.get("ccp_alpha", 0.0), seed)
-        return job, model
-
-    jobs = [(f, c) for f in [*range(n_folds), *([-1] if refit else [])] for c in range(len(candidates))]
+    Per fold and least leaf size, one forest is grown that holds all candidates of that leaf size.
+    """
+    weighted = mdl.sized(data.withColumn("weight", F.lit(1.0)))
+    by_leaf: dict[int, dict[int, dict]] = {}
+    for c, p in enumerate(candidates):
+        by_leaf.setdefault(p.get("min_samples_leaf", 1), {})[c] = p
+
+    def grow(job):
+        fold, leaf = job
+        settings = by_leaf[leaf].values()
+        model = mdl.fit_forest(weighted.filter(F.col("fold") != fold), max(p["n_estimators"] for p in settings),
+                               max(p["max_depth"] for p in settings), leaf,
+                               min(p.get("ccp_alpha", 0.0) for p in settings), seed)
+        return forests.read_forest(model)
+
+    jobs = [(fold, leaf) for fold in range(n_folds) for leaf in by_leaf]
     with ThreadPoolExecutor(THREADS) as pool:
-        out = dict(pool.map(fit, jobs))
+        grown = dict(zip(jobs, pool.map(grow, jobs)))
     weighted.unpersist()
-    return out
-
-
-def forest_scores_all(data: DataFrame, fitted: dict, folds: list[int], out_dir: str | None = None) -> DataFrame:
-    parts = [(f, c, model) for (f, c), model in fitted.items() if f in folds]
-    spark = data.sparkSession
-
-    def score(part):
-        f, c, model = part
-        return f, c, mdl.forest_scores(model, data.withColumn("weight", F.lit(1.0))).select(
-            "recording_id", "label", F.col("fold").alias("row_fold"), F.col("score").alias("margin"), "prediction")
-    staged = _score_each(parts, score, out_dir or scratch_path(spark, "forest-scores"))
-    return staged.select("model", "candidate", "recording_id", "label", "row_fold", "margin", "prediction")
+    rows = data.select("recording_id", "label", F.col("fold").alias("row_fold"), "features")
+    scored = [forests.score_settings(rows, [(grown[fold, leaf], by_leaf[leaf]) for leaf in by_leaf])
+              .withColumn("model", F.lit(fold)) for fold in range(n_folds)]
+    staged = store(reduce(DataFrame.unionByName, scored), scratch_path(data.sparkSession, "forest-scores"))
+    return staged.withColumnRenamed("score", "margin")
 
 
 def _with_prediction(scores: DataFrame, family: str) -> DataFrame:
@@ -260,8 +248,8 @@ def _folded(data: DataFrame, n_folds: int, seed: int | None) -> DataFrame:
 def _fit_and_score(spark, family, folded, n_folds, candidates, seed, max_iter=SEARCH_ITER, tol=SEARCH_TOL,
                    refit=True):
     if family == "forest":
-        fitted = forest_models(folded, n_folds, candidates, seed if seed is not None else 42, refit)
-        scores = forest_scores_all(folded, fitted, list(range(n_folds)))
+        fitted = {}
+        scores = forest_fold_scores(folded, n_folds, candidates, seed)
     else:
         fitted = linear_models(family, folded, n_folds, candidates, max_iter, tol, refit)
         scores = linear_scores(spark, folded, fitted, list(range(n_folds)))
@@ -295,12 +283,14 @@ def tune_and_evaluate(spark: SparkSession, base_dir: str, family: str, out_dir:
     write_results(ev.confusion_matrix(oof, ["fold"]), f"{out}/fold_confusion")
 
     test = held_out_rows(table).withColumn("fold", F.lit(-1))
-    refit = {(-1, best): fitted[(-1, best)]}
     if family == "forest":
-        test_scores = forest_scores_all(test, refit, [-1])
-        write_results(importance_table(spark, fitted[(-1, best)]), f"{out}/feature_importance")
+        p = candidates[best]
+        model = mdl.fit_forest(mdl.sized(data.withColumn("weight", F.lit(1.0))), p["n_estimators"], p["max_depth"],
+                               p["min_samples_leaf"], p["ccp_alpha"], seed)
+        test_scores = mdl.forest_scores(model, test).withColumnRenamed("score", "margin")
+        write_results(importance_table(spark, model), f"{out}/feature_importance")
     else:
-        test_scores = linear_scores(spark, test, refit, [-1])
+        test_scores = linear_scores(spark, test, {(-1, best): fitted[(-1, best)]}, [-1])
     preds = store(_with_prediction(test_scores, family).select(
         "recording_id", "label", F.col("margin").alias("score"), "prediction").withColumn("run", F.lit(0)),
         f"{out}/test_predictions")

@@ -80,10 +80,10 @@ def test_rbf_separates_rings_where_linear_cannot(spark):
     labels = (np.arange(120) % 2 == 0).astype(int)
     df = spark.createDataFrame([(f"p{i:03d}", [float(v) for v in x[i]], int(labels[i]), 1.0) for i in range(120)],
                                "recording_id string, features array<double>, label int, weight double")
-    kmap, model = mdl.fit_rbf_svm(df, C=10.0, gamma=1.0, max_iter=100, tol=1e-6)
+    kmap, model = mdl.fit_rbf_svm(df, C=10.0, gamma=1.0)
     pred = kmap.features(df).select("label", (model.margin(F.col("phi")) > 0).cast("int").alias("p"))
     rbf_acc = pred.filter(F.col("label") == F.col("p")).count() / 120
-    linear = mdl.fit_linear_svm(df, 10.0, max_iter=100, tol=1e-6)
+    linear = mdl.fit_linear_svm(df, 10.0)
     lin = df.select("label", (linear.margin(F.col("features")) > 0).cast("int").alias("p"))
     lin_acc = lin.filter(F.col("label") == F.col("p")).count() / 120
     assert rbf_acc > 0.95 and lin_acc < 0.9
