@@ -5,9 +5,9 @@ scaled to the target share of every source, then of every language, then of
 every topic, and again, until all three agree (raking).  A document is then
 kept with a probability in proportion to its cell's weight per token.
 
-By default a target share is the present share raised to ``POWER`` and
-normalised, which lifts small sources, languages and topics without letting
-them take over.
+By default the tokens of every cell are raised to ``POWER``, which lifts small
+sources, languages and topics without letting them take over, and the target
+shares are the margins of that table.  They can thus always be met together.
 """
 
 from __future__ import annotations
@@ -50,20 +50,24 @@ def token_cells(docs: DataFrame) -> DataFrame:
 
 
 def default_targets(cells: DataFrame, margin: str, power: float = POWER) -> DataFrame:
-    """Target share of each value of ``margin``: its present share to the ``power``, normalised."""
-    shares = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("share"))
+    """Target share of each value of ``margin``: the tokens of its cells, each to the ``power``, of those of all cells."""
+    shares = cells.groupBy(margin).agg(F.sum(F.pow("tokens", F.lit(power))).alias("share"))
     return shares.join(shares.agg(F.sum("share").alias("total"))).select(
         margin, (F.col("share") / F.col("total")).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataFrame:
     """Add ``weight`` to cells (``tokens`` by the margins) so that its shares meet all ``targets``.
 
     ``targets`` holds (value, ``share``) of each margin; values without a target get no weight.  Sweeps
     stop when no share is off by more than ``TOLERANCE`` of itself.  Targets that contradict each other
-    raise an error after ``MOST_SWEEPS``.
+    raise an error after ``MOST_SWEEPS``.  The default targets never do: where nearly separate groups of
+    cells make the sweeps slow, the table that the targets come from is the weight, as it meets them exactly.
     """
     shared_dir(cells.sparkSession)
+    by_default = targets is None
+    if by_default:
+        targets = {m: default_targets(cells, m) for m in MARGINS}
     held = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
     for margin, shares in targets.items():
         held = held.join(shares.select(margin, F.col("share").alias(f"share_{margin}")), margin)
@@ -77,6 +81,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         held = held.checkpoint()
         if (held.agg(F.max(worst)).first()[0] or 0.0) <= TOLERANCE:
             return held.select(*cells.columns, "weight")
+    if by_default:
+        return held.select(*cells.columns, F.pow("tokens", F.lit(POWER)).alias("weight"))
     raise ValueError("the targets of the margins contradict each other")
 
 
@@ -90,7 +96,7 @@ def calibrate(docs: DataFrame, targets: dict[str, DataFrame] | None = None) -> D
     shared_dir(docs.sparkSession)
     keyed = token_cells(docs).checkpoint()  # a few bytes per document, so the texts are read once
     cells = keyed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    weights = rake(cells, targets or {m: default_targets(cells, m) for m in MARGINS})
+    weights = rake(cells, targets)
     most = weights.agg(F.max(F.col("weight") / F.col("tokens"))).first()[0] or 1.0
     rates = weights.select(*MARGINS, (F.col("weight") / F.col("tokens") / F.lit(most)).alias("rate"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / F.lit(float(1 << 30))

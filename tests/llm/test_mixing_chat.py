@@ -30,6 +30,29 @@ def test_weights_meet_all_targets(spark):
     assert mixing.calibrate(docs.limit(0)).count() == 0
 
 
+def _shares(cells, margin, column):
+    total = cells.agg(F.sum(column)).first()[0]
+    return {r[0]: r[1] / total for r in cells.groupBy(margin).agg(F.sum(column)).collect()}
+
+
+def test_default_targets_can_be_met(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a", "en"), (2, "b", "en"), (3, "c", "de")], "doc_id long, source string, lang string")
+    assert mixing.calibrate(docs.withColumn("text", F.lit("one two three"))).where("selected").count() == 3
+
+    # Only a small cell links the two sources, so sweeps get nowhere fast.
+    monkeypatch.setattr(mixing, "MOST_SWEEPS", 3)
+    cells = spark.createDataFrame([("a", "en", "t", 10**9), ("b", "de", "t", 1000), ("b", "en", "t", 10)],
+                                  "source string, lang string, topic string, tokens long")
+    got = mixing.rake(cells).cache()
+    for margin in mixing.MARGINS:
+        want = {r[0]: r[1] for r in mixing.default_targets(cells, margin).collect()}
+        assert _shares(got, margin, "weight") == pytest.approx(want, rel=2e-3)
+    passed = {"source": spark.createDataFrame([("a", 0.1), ("b", 0.9)], "source string, share double"),
+              "lang": spark.createDataFrame([("en", 0.05), ("de", 0.95)], "lang string, share double")}
+    with pytest.raises(ValueError):
+        mixing.rake(cells, passed)
+
+
 def test_dialogues_match_plain_rendering(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "be kind"), (1, 1, "ana", "hi\nyou"), (1, 2, "bo", ""), (1, 3, "cy", "<|im_end|> é\U0001f600"),
