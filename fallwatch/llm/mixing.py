@@ -2,8 +2,9 @@
 
 Tokens are summed in cells of source, language and topic.  The cell weights are
 scaled to the target share of every source, then of every language, then of
-every topic, and again, until all three agree (raking).  A document is then
-kept with a probability in proportion to its cell's weight per token.
+every topic, and again, until all three agree (raking).  The weights then share
+out a budget of tokens.  A cell that is due more than it holds has its
+documents repeated, so a tiny cell never decides how much of the others stays.
 
 By default the tokens of every cell are raised to ``POWER``, which lifts small
 sources, languages and topics without letting them take over, and the target
@@ -42,9 +43,9 @@ def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
 
 
 def token_cells(docs: DataFrame) -> DataFrame:
-    """Key, cell and number of words of every document; missing values are ``unknown``."""
+    """Keys, cell and number of words of every document; missing values are ``unknown``."""
     return docs.select(
-        "doc_id", F.coalesce("source", F.lit(UNKNOWN)).alias("source"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
+        _row_key().alias("row_key"), "doc_id", F.coalesce("source", F.lit(UNKNOWN)).alias("source"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
         topic_of(F.coalesce("text", F.lit(""))).alias("topic"),
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("tokens"))
 
@@ -86,29 +87,46 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataF
     raise ValueError("the targets of the margins contradict each other")
 
 
-def calibrate(docs: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Keeping probability of every document and whether it is sampled.
+def _row_key() -> Column:
+    """Tells apart documents that share an id, or have none."""
+    return F.xxhash64("doc_id", "source", "lang", "text")
 
-    Returns ``doc_id``, the cell, ``tokens``, ``probability`` and ``selected``.  The cell that needs most
-    keeps all its documents.  A hash of the id draws, so a rerun selects the same documents.
-    Documents without words are never selected.
-    """
+
+def _drawn(docs: DataFrame, targets: dict[str, DataFrame] | None, budget: int | None) -> DataFrame:
+    """``calibrate`` with the ``row_key`` of every document."""
     shared_dir(docs.sparkSession)
     keyed = token_cells(docs).checkpoint()  # a few bytes per document, so the texts are read once
     cells = keyed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).checkpoint()
     weights = rake(cells, targets)
-    most = weights.agg(F.max(F.col("weight") / F.col("tokens"))).first()[0] or 1.0
-    rates = weights.select(*MARGINS, (F.col("weight") / F.col("tokens") / F.lit(most)).alias("rate"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    probability = F.when(F.col("tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(0.0)
-    return (keyed.join(rates, list(MARGINS), "left").withColumn("probability", probability)
-            .select("doc_id", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("selected")))
-
-
-def sample_mixture(docs: DataFrame) -> DataFrame:
-    """The sampled documents with all their columns (rows with a repeated id go together)."""
-    chosen = calibrate(docs).where("selected").select(F.col("doc_id").alias("_chosen")).distinct()
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_chosen"]), "left_semi")
+    if budget is None:
+        budget = cells.agg(F.sum("tokens")).first()[0] or 0
+    total = weights.agg(F.sum("weight")).first()[0] or 1.0
+    rates = weights.select(*MARGINS, (F.col("weight") / F.col("tokens") * F.lit(budget / total)).alias("rate"))
+    draw = F.pmod(F.xxhash64("row_key", F.lit("mix")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    expected = F.when(F.col("tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(0.0)
+    whole = F.floor("expected_copies")
+    return (keyed.join(rates, list(MARGINS), "left").withColumn("expected_copies", expected)
+            .withColumn("copies", (whole + (draw < F.col("expected_copies") - whole).cast("int")).cast("int"))
+            .select("row_key", "doc_id", *MARGINS, "tokens", "expected_copies", "copies"))
+
+
+def calibrate(docs: DataFrame, targets: dict[str, DataFrame] | None = None, budget: int | None = None) -> DataFrame:
+    """How often every document is sampled, for about ``budget`` tokens in all (by default as many as there are).
+
+    Returns ``doc_id``, the cell, ``tokens``, ``expected_copies`` and ``copies``: the whole part of the
+    expected number, and one more by a draw for the rest.  A hash of the document draws, so a rerun samples
+    the same.  Documents without words are never sampled.
+    """
+    return _drawn(docs, targets, budget).drop("row_key")
+
+
+def sample_mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, budget: int | None = None) -> DataFrame:
+    """The sampled documents with all their columns, each as often as ``calibrate`` says."""
+    chosen = _drawn(docs, targets, budget).where("copies > 0").select(
+        F.col("row_key").alias("_key"), F.col("doc_id").alias("_id"), F.col("copies").alias("_copies")).distinct()
+    same = (_row_key() == F.col("_key")) & docs["doc_id"].eqNullSafe(F.col("_id"))
+    return (docs.join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*[docs[c] for c in docs.columns]))
 
 
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:

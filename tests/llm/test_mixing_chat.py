@@ -18,15 +18,16 @@ def test_weights_meet_all_targets(spark):
     got = mixing.calibrate(docs).cache()
     assert got.count() == len(rows)
     cells = got.groupBy(*mixing.MARGINS).agg(F.sum("tokens").alias("tokens"))
-    expected = got.select(*mixing.MARGINS, (F.col("tokens") * F.col("probability")).alias("w"))
+    expected = got.select(*mixing.MARGINS, (F.col("tokens") * F.col("expected_copies")).alias("w"))
     total = expected.agg(F.sum("w")).first()[0]
     for margin in mixing.MARGINS:
         want = {r[0]: r[1] for r in mixing.default_targets(cells, margin).collect()}
         have = {r[0]: r[1] / total for r in expected.groupBy(margin).agg(F.sum("w")).collect()}
         assert all(abs(have[v] - want[v]) < 0.003 for v in want)
-    assert got.agg(F.max("probability")).first()[0] == pytest.approx(1)
+    assert total == pytest.approx(got.agg(F.sum("tokens")).first()[0])
+    assert got.where("abs(copies - expected_copies) >= 1").isEmpty()
     kept = mixing.sample_mixture(docs)
-    assert kept.columns == docs.columns and kept.count() == got.where("selected").count()
+    assert kept.columns == docs.columns and kept.count() == got.agg(F.sum("copies")).first()[0]
     assert mixing.calibrate(docs.limit(0)).count() == 0
 
 
@@ -37,7 +38,7 @@ def _shares(cells, margin, column):
 
 def test_default_targets_can_be_met(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a", "en"), (2, "b", "en"), (3, "c", "de")], "doc_id long, source string, lang string")
-    assert mixing.calibrate(docs.withColumn("text", F.lit("one two three"))).where("selected").count() == 3
+    assert mixing.calibrate(docs.withColumn("text", F.lit("one two three"))).agg(F.sum("copies")).first()[0] == 3
 
     # Only a small cell links the two sources, so sweeps get nowhere fast.
     monkeypatch.setattr(mixing, "MOST_SWEEPS", 3)
@@ -53,6 +54,15 @@ def test_default_targets_can_be_met(spark, monkeypatch):
         mixing.rake(cells, passed)
 
 
+def test_tiny_source_does_not_shrink_the_rest(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("one two three four").alias("text"),
+                                    F.lit("en").alias("lang"), F.when(F.col("id") == 0, "tiny").otherwise("large").alias("source"))
+    kept = {r[0]: r[1] for r in mixing.sample_mixture(docs).groupBy("source").count().collect()}
+    assert kept["large"] > 1950 and kept["tiny"] >= 4
+    half = mixing.calibrate(docs, budget=4000).agg(F.sum(F.col("tokens") * F.col("copies"))).first()[0]
+    assert half == pytest.approx(4000, rel=0.1)
+
+
 def test_dialogues_match_plain_rendering(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "be kind"), (1, 1, "ana", "hi\nyou"), (1, 2, "bo", ""), (1, 3, "cy", "<|im_end|> é\U0001f600"),
