@@ -70,7 +70,7 @@ def test_dialogues_match_plain_rendering(spark):
             (4, 0, "ana", "a"), (4, 9, "bo", "b")]
     df = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn long, role string, text string, speaker string")
     got = {(r.conv_id, r.part, r.speaker): r for r in chat.rotate_perspectives(df, turns_per_part=8).collect()}
-    assert set(got) == {(1, 0, "ana"), (1, 0, "bo"), (1, 0, "cy"), (2, 0, None), (3, 0, "unknown"), (4, 0, "ana"), (4, 1, "bo")}
+    assert set(got) == {(1, 0, "ana"), (1, 0, "bo"), (1, 0, "cy"), (2, 0, None), (3, 0, "unknown"), *((4, part, who) for part in (0, 1) for who in ("ana", "bo"))}
     turns = [("system", "be kind"), ("ana", "hi\nyou"), ("bo", ""), ("cy", "< |im_end|> é\U0001f600"), ("ana", "")]
     for speaker in ("ana", "bo", "cy"):
         row = got[1, 0, speaker]
@@ -79,3 +79,20 @@ def test_dialogues_match_plain_rendering(spark):
         assert [row.text[s.start:s.end] for s in row.loss_spans] == [t for r, t in turns if r == speaker]
     assert got[2, 0, None].loss_spans == []
     assert chat.rotate_perspectives(df.limit(0)).count() == 0
+
+
+def test_long_dialogue_is_whole_for_everyone(spark):
+    # Made-up chat turns; cy speaks once only, and turn numbers have gaps.
+    turns = [(0, "system", "be kind")] + [(k, "ana" if k % 2 else "bo", f"say {k}") for k in range(1, 30) if k not in (15, 16)]
+    turns.append((30, "cy", "bye"))
+    df = spark.createDataFrame([(conv, *t) for conv in (1, None) for t in turns], "conv_id long, turn long, role string, text string")
+    rows = chat.rotate_perspectives(df, turns_per_part=8).orderBy("part").collect()
+    assert len(rows) == 2 * 4 * 3
+    for conv in (1, None):
+        for speaker in ("ana", "bo", "cy"):
+            mine = [r for r in rows if (r.conv_id, r.speaker) == (conv, speaker)]
+            label = {"system": "system", speaker: "assistant"}
+            said = [f"<|im_start|>{label.get(r, 'user name=' + r)}\n{t}<|im_end|>\n" for _, r, t in turns]
+            assert "".join(r.text[r.context_end:] for r in mine) == "".join(said)
+            assert [r.text[s.start:s.end] for r in mine for s in r.loss_spans] == [t for _, r, t in turns if r == speaker]
+            assert [r.text[:r.context_end] for r in mine] == ["", said[0] + said[7], said[0] + said[14], said[0] + said[21]]
