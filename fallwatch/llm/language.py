@@ -4,6 +4,10 @@ Texts are lower-cased, everything but letters becomes a space, and each run of
 two or three characters is hashed to one of ``BUCKETS`` buckets.  A matrix of
 log-probabilities (buckets by languages) is broadcast; its size depends on the
 number of languages only.  A text's score sums the matrix rows of its n-grams.
+
+The score compares the learned languages with each other, so it is high for
+other languages and for noise as well.  These show in the share of n-grams that
+the likeliest language has no more often than chance would.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ NGRAM_SIZES = (2, 3)
 SMOOTHING = 0.5
 TRAINING_DOCS = 4000
 UNKNOWN = "und"
+MOST_STRANGE = 0.3
 
 
 @dataclass
@@ -105,18 +110,33 @@ def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageMode
     return LanguageModel(languages, np.log(table / table.sum(axis=0)), np.log(prior / prior.sum()))
 
 
+def _excess(model: LanguageModel, buckets: np.ndarray, starts: np.ndarray, lang: np.ndarray) -> np.ndarray:
+    """By how much each text's share of strange n-grams exceeds what its language has itself.
+
+    An n-gram is strange if the language has it less often than equal shares of all buckets would.  Few
+    training texts leave most n-grams strange, so nothing exceeds.  The sampling error of a short text is taken off.
+    """
+    strange = model.log_prob < -np.log(BUCKETS)
+    usual = np.where(strange, np.exp(model.log_prob), 0.0).sum(axis=0)
+    blank = np.isin(np.arange(BUCKETS), next(ngram_buckets([" " * 3]))[2])  # says nothing about the language
+    sizes = np.diff(np.append(starts, len(buckets)))
+    found = np.add.reduceat((strange[buckets, np.repeat(lang, sizes)] & ~blank[buckets]).astype(np.int64), starts)
+    n = np.maximum(np.add.reduceat((~blank[buckets]).astype(np.int64), starts), 1)
+    return found / n - usual[lang] - 1 / np.sqrt(n)
+
+
 def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
-    """Struct of the likeliest language ``lang`` and its posterior ``score``.
+    """Struct of the likeliest language ``lang``, its posterior ``score`` and how ``strange`` the text is in it.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @pandas_udf("lang string, score double")
+    @pandas_udf("lang string, score double, strange double")
     def identify(column: pd.Series) -> pd.DataFrame:
         known = shared.value
         names = np.array([*known.languages, UNKNOWN], object)
-        lang, score = np.full(len(column), len(names) - 1), np.zeros(len(column))
+        lang, score, excess = np.full(len(column), len(names) - 1), np.zeros(len(column)), np.zeros(len(column))
         blocks = ngram_buckets([t or "" for t in column]) if known.languages else ()
         for first, last, buckets, starts, has_letter in blocks:
             total = np.stack([np.add.reduceat(known.log_prob[:, k][buckets], starts)
@@ -124,21 +144,26 @@ def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Colu
             best = total.max(axis=1)
             lang[first:last] = np.where(has_letter, total.argmax(axis=1), len(names) - 1)
             score[first:last] = np.where(has_letter, 1 / np.exp(total - best[:, None]).sum(axis=1), 0.0)
-        return pd.DataFrame({"lang": names[lang], "score": score})
+            excess[first:last] = np.where(has_letter, _excess(known, buckets, starts, total.argmax(axis=1)), 0.0)
+        return pd.DataFrame({"lang": names[lang], "score": score, "strange": excess})
 
     # Marked so that a later filter on the result does not run it a second time.
     return identify.asNondeterministic()(text)
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Documents whose language can be told; the others have no letters or no clear language.
+def keep_identified(docs: DataFrame, least_score: float = 0.5, most_strange: float = MOST_STRANGE) -> DataFrame:
+    """Documents whose language can be told; the others have no letters, no clear language or one never learned.
 
-    Learns from the documents' own ``lang`` values.  All columns stay as they are.
+    Learns from the documents' own ``lang`` values; if there are none, all documents with letters stay.
+    All columns stay as they are.
     """
     model = fit(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     name = "_language" + "_" * max(map(len, docs.columns))
     found = docs.withColumn(name, language_of(docs["text"], model, docs.sparkSession))
-    return found.where((F.col(name)["lang"] != UNKNOWN) & (F.col(name)["score"] >= least_score)).drop(name)
+    return found.where((F.col(name)["lang"] != UNKNOWN) & (F.col(name)["score"] >= least_score)
+                       & (F.col(name)["strange"] <= most_strange)).drop(name)
 
 
 def predict_held_out(docs: DataFrame) -> DataFrame:

@@ -49,6 +49,21 @@ def test_language_without_labels(spark):
     assert language.predict_held_out(docs.limit(0)).count() == 0
 
 
+def test_without_labels_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "kolo", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language.keep_identified(docs).collect()] == [1]
+
+
+def test_languages_never_learned_are_dropped(spark, rows):
+    # Made-up noise, and sentences in languages that no document is labelled with.
+    strange = ["Быстрая коричневая лиса прыгает через ленивую собаку каждое утро во дворе", "xkqz wrtpl mnbvc zzxk qwrtp lkjhg dfgh xcvb",
+               "Η γρήγορη καφέ αλεπού πηδάει πάνω από τον τεμπέλη σκύλο κάθε πρωί"]
+    docs = spark.createDataFrame([r[:3] for r in rows] + [(9000 + k, t, None) for k, t in enumerate(strange)] + [(9100, "kolo mira", None)],
+                                 "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language.keep_identified(docs).select("doc_id").collect()}
+    assert kept == {r[0] for r in rows} | {9100}
+
+
 def test_toxicity_held_out(spark, rows):
     odd = [(5000, None), (5001, ""), (5002, "!!!"), (None, "kolo")]
     docs = spark.createDataFrame([r[:2] for r in rows] + odd, "doc_id long, text string")
