@@ -105,18 +105,9 @@ def find_runs(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.array(sorted(found, key=lambda r: (r[0], r[2])), np.int64).reshape(-1, 3)
 
 
-def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last byte (exclusive) of every word."""
-    inside = ~((data == 32) | ((data - np.uint8(9)) < 5))
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[offsets] = False
-    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-
-
 def _collapsed(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> pa.Array:
     """The texts with one space between words and each run cut after its first period."""
-    first, last = _word_bounds(data, offsets)
+    first, last = words.word_bounds(data, offsets)
     change = np.zeros(len(first) + 1, np.int64)
     np.add.at(change, runs[:, 0] + runs[:, 2], 1)
     np.add.at(change, runs[:, 0] + runs[:, 1], -1)

@@ -75,6 +75,15 @@ def _is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data - np.uint8(9)) < 5)
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte (exclusive) of every word."""
+    inside = ~_is_space(data)
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[offsets] = False
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word, in text order, and each row's first word (one more at the end).
 
