@@ -13,6 +13,7 @@ BLOCK = 512
 # Selector 0 is the escape; the others pack (count, bits).
 LAYOUT = ((1, 60), (2, 30), (3, 20), (4, 15), (5, 12), (6, 10), (7, 8), (8, 7), (10, 6), (12, 5), (15, 4), (20, 3), (30, 2), (60, 1))
 _COUNTS = np.array([0, *[c for c, _ in LAYOUT]])
+_LIMITS = np.array([1 << bits for _, bits in reversed(LAYOUT)], np.uint64)
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -21,10 +22,12 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     grid = np.zeros((blocks, BLOCK + 60), np.uint64)
     grid[:, :BLOCK].flat[:len(values)] = values
     best = np.zeros((blocks, BLOCK), np.int8)
-    place = np.arange(BLOCK + 60)
-    for selector, (count, bits) in enumerate(LAYOUT, 1):
+    place = np.arange(BLOCK + 60, dtype=np.int16)
+    # The last selector that leaves enough bits; 0 if even 60 are too few.
+    widest = (len(LAYOUT) - np.searchsorted(_LIMITS, grid, "right")).astype(np.int8)
+    for selector, (count, _) in enumerate(LAYOUT, 1):
         # Place of the next integer that is too wide.
-        wide = np.where(grid >> np.uint64(bits) > 0, place, 2 * BLOCK)
+        wide = np.where(widest < selector, place, np.int16(2 * BLOCK))
         wide = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1]
         best[(wide - place)[:, :BLOCK] >= count] = selector
     sizes = np.full(blocks, BLOCK)

@@ -42,11 +42,13 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path):
     found = read_token_files(spark, path).join(section_starts(spark, path), ["partition", "section"]).collect()
     found.sort(key=lambda r: r.start + r.place)
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
+    assert [r.doc_id for r in found] == [r[0] for r in want]
+    encoded = [(r[0], [*known.encode(r[1] or "", add_special_tokens=False).ids, 1]) for r in want]
     at = 0
-    for row, (doc_id, text, _) in zip(found, want, strict=True):
-        assert (row.doc_id, row.start + row.place) == (doc_id, at)
-        assert row.ids == [*known.encode(text or "", add_special_tokens=False).ids, 1], text
+    for row in found:
+        assert row.start + row.place == at
+        encoded.remove((row.doc_id, row.ids))
         at += len(row.ids)
 
 
