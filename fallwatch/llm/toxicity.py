@@ -1,9 +1,11 @@
 """Toxicity scores from two class-conditional Kneser-Ney bigram models.
 
 One model is fitted on toxic documents, one on as many ordinary ones.  Both
-discount their own counts and give the freed probability to lower orders; the
-lowest order, how many different words a word follows, is counted over both
-classes.  Counts are of different contexts, not of occurrences.  A rare expression therefore gets the same probability from both.
+discount their own counts and give the probability that this frees, each by
+its own total, to lower orders; the lowest order, how many different words a
+word follows, is counted over both classes.  Counts are of different contexts,
+not of occurrences.  A rare expression therefore gets a similar probability
+from both.
 Expressions that the two models rate within a factor of ``LEAST_RATIO`` count
 as shared too, because the classes also differ a little by topic and language.
 A text's score is a logistic function of its mean log-likelihood difference
@@ -23,14 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from fallwatch.llm import words
+from fallwatch.llm.id_filter import may_contain
 from fallwatch.llm.samples import class_counts, sample_classes
 from fallwatch.sources.tables import read_table
 
 TRAINING_DOCS = 5000
-DISCOUNTS = (0.75, 3.0, 10.0, 20.0, 40.0)
+DISCOUNTS = (1.0, 3.0, 10.0, 20.0, 40.0)
 LEAST_RATIO = 2.0
-LEAST_WORD_COUNT = 3
-LEAST_PAIR_COUNT = 4
 TOXIC_SCORE = 0.7
 
 # Bytes of ASCII letters, digits and all other scripts stay; the rest separates words.
@@ -112,42 +113,39 @@ def _estimate(sample: DataFrame) -> ToxicityModel | None:
         _runs_of_three, "earlier long, before long, after long, ordinary int, toxic int")
     pairs = (runs.groupBy("before", "after", "earlier").agg(F.max("ordinary").alias("n0"), F.max("toxic").alias("n1"))
              .groupBy("before", "after").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).persist())
-    both_classes = F.col("n0") + F.col("n1")
     by_word = pairs.groupBy(F.col("after").alias("word")).agg(
         F.count_if(F.col("n0") > 0).alias("n0"), F.count_if(F.col("n1") > 0).alias("n1"), F.count("*").alias("follows"))
     totals = by_word.agg(F.sum("n0"), F.sum("n1"), F.sum("follows")).first()
     if not totals[0] or not totals[1]:
         pairs.unpersist()
         return None
-    known = by_word.where(both_classes >= LEAST_WORD_COUNT).toPandas()
-    contexts = (pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-                .where(both_classes >= LEAST_WORD_COUNT).toPandas())
-    frequent = pairs.where(both_classes >= LEAST_PAIR_COUNT).toPandas()
+    # Of rarer words and pairs no discount leaves anything, so each is rated like any other that follows as seldom.
+    counts_enough = F.greatest("n0", "n1") > min(DISCOUNTS)
+    frequent = pairs.where(counts_enough).toPandas()
+    contexts = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n0").alias("c0"), F.sum("n1").alias("c1"))
+    known = (by_word.join(contexts, "word", "full").where(counts_enough | (F.greatest("c0", "c1") > min(DISCOUNTS)))
+             .fillna(0).toPandas())
     pairs.unpersist()
 
     known = known.iloc[np.argsort(known["word"].to_numpy().view(np.uint64))]
     hashes = known["word"].to_numpy().view(np.uint64)
     size = len(hashes)
-    seen = np.zeros((size + 1, 2))
-    seen[_find(hashes, contexts["word"].to_numpy().view(np.uint64))] = contexts[["n0", "n1"]]
-    before = _find(hashes, frequent["before"].to_numpy().view(np.uint64))
-    after = _find(hashes, frequent["after"].to_numpy().view(np.uint64))
-    use = (before < size) & (after < size)
-    before, after, pair_counts = before[use], after[use], frequent[["n0", "n1"]].to_numpy()[use]
+    before, after = [_find(hashes, frequent[c].to_numpy().view(np.uint64)) for c in ("before", "after")]
     order = np.argsort(before * (size + 1) + after)
-    before, after, pair_counts = before[order], after[order], pair_counts[order]
+    before, after, pair_counts = before[order], after[order], frequent[["n0", "n1"]].to_numpy()[order]
 
-    counts, tokens = known[["n0", "n1"]].to_numpy(), np.array(totals[:2], float)
-    shared = known["follows"].to_numpy() / totals[2]
+    # The last row is for all other words.
+    counts = np.vstack([known[["n0", "n1"]], [0, 0]])
+    seen = np.maximum(np.vstack([known[["c0", "c1"]], [0, 0]]), 1)
+    shared = np.maximum(np.append(known["follows"], 1), 1) / totals[2]
     word_ratio, pair_ratio = [], []
     for discount in DISCOUNTS:
-        kept = np.maximum(counts - discount, 0)
-        prob = kept / tokens + (1 - kept.sum() / tokens.sum()) * shared[:, None]
-        word_ratio.append(np.append(_log_ratio(prob), 0.0))
-        kept = np.maximum(pair_counts - discount, 0)
-        used = np.bincount(before, kept.sum(axis=1), size + 1)
-        freed = 1 - used / np.maximum(seen.sum(axis=1), 1)
-        pair_ratio.append(_log_ratio(kept / np.maximum(seen[before], 1) + freed[before][:, None] * prob[after]))
+        kept = np.maximum(counts - discount, 0) / np.array(totals[:2], float)
+        prob = kept + (1 - kept.sum(axis=0)) * shared[:, None]
+        word_ratio.append(_log_ratio(prob))
+        kept = np.maximum(pair_counts - discount, 0) / seen[before]
+        used = np.stack([np.bincount(before, kept[:, c], size + 1) for c in (0, 1)], axis=1)
+        pair_ratio.append(_log_ratio(kept + (1 - used[before]) * prob[after]))
     return ToxicityModel(hashes, np.stack(word_ratio, axis=1), before * (size + 1) + after, np.stack(pair_ratio, axis=1))
 
 
@@ -177,30 +175,35 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float, float]
     return float(loss), spread, float(beta[0]), float(beta[1])
 
 
-def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> ToxicityModel | None:
-    """Learn from columns ``doc_id``, ``text`` and ``toxic`` (0 or 1); other labels are ignored.
+def fit(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> ToxicityModel | None:
+    """Learn from the ``text`` of ``docs`` and their ``toxic`` labels (0 or 1; others are ignored), joined by ``doc_id``.
 
     At most about ``training_docs`` documents of each class are read, equally many of both; a hash of
     the id chooses them.  Three quarters give the counts, the rest chooses the discount and sets the logistic function.
     Returns None unless both classes occur.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1))
-    there = class_counts(labelled, "toxic")
+    labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null").distinct()
+    there = class_counts(labels, "toxic")
     if len(there) < 2:
         return None
     most = min(training_docs, *there.values())
-    sample = sample_classes(labelled, "toxic", {c: (most, n) for c, n in there.items()})
+    # The labels are sampled first, so only the texts of that many documents are moved and kept.
+    chosen = sample_classes(labels, "toxic", {c: (most, n) for c, n in there.items()}).persist()
+    sample = (docs.select("doc_id", "text").where(may_contain(chosen.select("doc_id"))("doc_id"))
+              .join(chosen, "doc_id").persist())
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4))
     model = _estimate(sample.where(part > 0))
     if model is None:
         return None
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @pandas_udf("array<double>")
     def differences(column: pd.Series) -> pd.Series:
         return pd.Series(list(shared.value.mean_difference(pa.array(column, pa.large_string(), from_pandas=True))))
 
     rest = sample.where(part == 0).select("toxic", differences("text").alias("x")).toPandas()
+    sample.unpersist()
+    chosen.unpersist()
     best = 0
     if rest["toxic"].nunique() == 2:
         x, y = np.stack(rest["x"]), rest["toxic"].to_numpy(float)
@@ -234,8 +237,7 @@ def score_held_out(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def held_out(frame: DataFrame) -> Column:
         return F.coalesce(F.crc32(frame["doc_id"].cast("string")) % 3 == 1, F.lit(False))
 
-    labels = labels.where(~held_out(labels)).select("doc_id", "toxic")
-    model = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit(docs, labels.where(~held_out(labels)))
     scored = docs.select("doc_id", held_out(docs).alias("held_out"),
                          toxicity_of(docs["text"], model, docs.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from fallwatch.llm import language, toxicity
@@ -78,6 +81,42 @@ def test_toxicity_held_out(spark, rows):
     assert all(got[k].predicted == 0 and 0 <= got[k].score <= 1 for k in (5000, 5001, 5002))
 
 
+def test_toxicity_model_is_two_kneser_ney_models(spark):
+    rng = random.Random(2)
+    # Made-up texts of few words, so that most pairs occur in several contexts.
+    texts = [(k, " ".join(rng.choice("abcdef" if k % 2 else "cdefgh") for _ in range(30)), k % 2) for k in range(40)]
+    model = toxicity._estimate(spark.createDataFrame(texts, "doc_id long, text string, toxic int"))
+    contexts = [defaultdict(set), defaultdict(set)]
+    for _, text, toxic in texts:
+        found = ["", "", *text.split()]
+        for earlier, before, after in zip(found, found[1:], found[2:]):
+            contexts[toxic][before, after].add(earlier)
+    pairs = contexts[0].keys() | contexts[1].keys()
+    vocabulary = {w for _, w in pairs}
+
+    def rated(toxic, before, word, discount):
+        """Probability in one class, from the counts alone."""
+        follows = {w: len({b for b, x in contexts[toxic] if x == w}) for w in vocabulary}
+        total = sum(follows.values())
+        freed = 1 - sum(max(n - discount, 0) for n in follows.values()) / total
+        lower = max(follows[word] - discount, 0) / total + freed * len({b for b, x in pairs if x == word}) / len(pairs)
+        own = {w: len(contexts[toxic][before, w]) for w in vocabulary if (before, w) in contexts[toxic]}
+        seen = max(sum(own.values()), 1)
+        used = sum(max(n - discount, 0) for n in own.values()) / seen
+        return max(own.get(word, 0) - discount, 0) / seen + (1 - used) * lower
+
+    for before, word in sorted(pairs):
+        got = model.mean_difference(pa.array([f"{before} {word}"]))[0] * (2 if before else 1)
+        for k, discount in enumerate(toxicity.DISCOUNTS):
+            want = 0.0
+            for b, w in [("", before), (before, word)] if before else [("", word)]:
+                ratio = math.log(rated(1, b, w, discount) / rated(0, b, w, discount))
+                want += ratio if abs(ratio) >= math.log(toxicity.LEAST_RATIO) else 0
+            assert got[k] == pytest.approx(want, abs=1e-9), (before, word, discount)
+    for toxic in (0, 1):
+        assert sum(rated(toxic, "c", w, 3.0) for w in vocabulary) == pytest.approx(1)
+
+
 def test_toxicity_needs_both_classes(spark):
     docs = spark.createDataFrame([(1, "kolo")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
