@@ -24,7 +24,7 @@ from fallwatch.sources.tables import read_table
 
 POWER = 0.8
 MARGINS = ("source", "lang", "topic")
-MOST_SWEEPS = 50
+STALLED_SWEEPS = 30
 TOLERANCE = 1e-3
 UNKNOWN = "unknown"
 
@@ -61,18 +61,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataF
     """Add ``weight`` to cells (``tokens`` by the margins) so that its shares meet all ``targets``.
 
     ``targets`` holds (value, ``share``) of each margin; values without a target get no weight.  Sweeps
-    stop when no share is off by more than ``TOLERANCE`` of itself.  Targets that contradict each other
-    raise an error after ``MOST_SWEEPS``.  The default targets never do: where nearly separate groups of
-    cells make the sweeps slow, the table that the targets come from is the weight, as it meets them exactly.
+    stop when no share is off by more than ``TOLERANCE`` of itself.  Targets that contradict each other, so
+    that ``STALLED_SWEEPS`` bring them no closer, raise an error.  The default targets never do.
     """
     shared_dir(cells.sparkSession)
-    by_default = targets is None
-    if by_default:
-        targets = {m: default_targets(cells, m) for m in MARGINS}
+    may_contradict = targets is not None
+    targets = targets or {m: default_targets(cells, m) for m in MARGINS}
     held = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
     for margin, shares in targets.items():
         held = held.join(shares.select(margin, F.col("share").alias(f"share_{margin}")), margin)
-    for _ in range(MOST_SWEEPS):
+    left: list[float] = []
+    while not may_contradict or len(left) <= STALLED_SWEEPS or left[-1] < 0.99 * left[-1 - STALLED_SWEEPS]:
         worst = F.lit(0.0)
         for margin in targets:
             present = F.sum("weight").over(Window.partitionBy(margin))
@@ -80,10 +79,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataF
             held = held.withColumn("weight", F.col("weight") * F.col("factor")).withColumn(f"off_{margin}", F.col("factor"))
             worst = F.greatest(worst, F.abs(F.col(f"off_{margin}") - 1))
         held = held.checkpoint()
-        if (held.agg(F.max(worst)).first()[0] or 0.0) <= TOLERANCE:
+        left.append(held.agg(F.max(worst)).first()[0] or 0.0)
+        if left[-1] <= TOLERANCE:
             return held.select(*cells.columns, "weight")
-    if by_default:
-        return held.select(*cells.columns, F.pow("tokens", F.lit(POWER)).alias("weight"))
     raise ValueError("the targets of the margins contradict each other")
 
 

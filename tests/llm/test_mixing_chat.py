@@ -36,12 +36,11 @@ def _shares(cells, margin, column):
     return {r[0]: r[1] / total for r in cells.groupBy(margin).agg(F.sum(column)).collect()}
 
 
-def test_default_targets_can_be_met(spark, monkeypatch):
+def test_default_targets_can_be_met(spark):
     docs = spark.createDataFrame([(1, "a", "en"), (2, "b", "en"), (3, "c", "de")], "doc_id long, source string, lang string")
     assert mixing.calibrate(docs.withColumn("text", F.lit("one two three"))).agg(F.sum("copies")).first()[0] == 3
 
-    # Only a small cell links the two sources, so sweeps get nowhere fast.
-    monkeypatch.setattr(mixing, "MOST_SWEEPS", 3)
+    # Only a small cell links the two sources, so many sweeps are needed.
     cells = spark.createDataFrame([("a", "en", "t", 10**9), ("b", "de", "t", 1000), ("b", "en", "t", 10)],
                                   "source string, lang string, topic string, tokens long")
     got = mixing.rake(cells).cache()
