@@ -26,7 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallwatch.llm import minhash, words
-from fallwatch.session import shared_dir
+from fallwatch.llm.id_filter import IdFilter, may_contain
+from fallwatch.session import scratch_path, shared_dir
+from fallwatch.sources.sinks import store
 from fallwatch.sources.tables import read_table
 
 LEAST_PERCENT = 75
@@ -66,12 +68,21 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "n_shingles", "set_sum", "set_mix", "bits", "bands"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last, shingles, starts in _sets(batch["text"]):
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(first, last - first),
-                 pa.ListArray.from_arrays(starts.astype(np.int32), shingles.view(np.int64))], names=["doc_id", "shingles"])
+def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Full shingle sets (``doc_id``, ``shingles``) of the ``wanted`` documents, and of a few others."""
+    known = IdFilter(wanted)
+
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(known.is_set(batch["slot"].to_numpy())))
+            for first, last, shingles, starts in _sets(batch["text"]):
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(first, last - first),
+                     pa.ListArray.from_arrays(starts.astype(np.int32), shingles.view(np.int64))],
+                    names=["doc_id", "shingles"])
+
+    return docs.select("doc_id", "text", known.slot("doc_id").alias("slot")).mapInArrow(
+        full_sets, "doc_id long, shingles array<long>")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -115,8 +126,7 @@ def _rarest_shingles(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     Sets with at least p % in common share p % of either set, so they meet within the first (100 - p) % of
     both, plus one, in any common order.
     """
-    sets = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").mapInArrow(
-        _full_sets, "doc_id long, shingles array<long>").distinct()
+    sets = _sets_of(docs, chosen).distinct()
     single = sets.select("doc_id", F.explode("shingles").alias("key")).checkpoint()
     ranked = (single.join(single.groupBy("key").count(), "key").groupBy("doc_id")
               .agg(F.array_sort(F.collect_list(F.struct("count", "key"))).alias("ranked")))
@@ -126,6 +136,25 @@ def _rarest_shingles(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             .select("item.key", "doc_id", "size", (F.col("size") - F.col("place")).alias("rest")))
 
 
+def _across(placed: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of documents in different components whose rarest shingles leave room for a link.
+
+    From the first shingle that two sets share, the rest of either must hold all that they need in common.  For the
+    smaller set that is at least ``2 * LEAST_PERCENT / (100 + LEAST_PERCENT)`` of it, so only its first few shingles
+    count, and a passage that makes up less of many documents pairs none of them.  Documents of a shingle's largest
+    component only meet those of others.
+    """
+    row = placed.withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest")
+    smaller = row.where((100 + LEAST_PERCENT) * F.col("rest") >= 2 * LEAST_PERCENT * F.col("size")).withColumn(
+        "meets", F.explode(F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    smaller = smaller.select("key", F.col("meets").alias("in_largest"),
+                             *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "size", "rest")])
+    enough = (100 + LEAST_PERCENT) * F.least("rest", "rest_a") >= LEAST_PERCENT * (F.col("size") + F.col("size_a"))
+    return (smaller.join(row, ["key", "in_largest"])
+            .where((F.col("size_a") <= F.col("size")) & (F.col("component") != F.col("component_a")) & enough)
+            .select(F.greatest("doc_id", "doc_id_a").alias("a"), F.least("doc_id", "doc_id_a").alias("b")).distinct())
+
+
 def _confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b) whose full shingle sets are similar enough."""
     known = signed.select("doc_id", "n_shingles", "bits").distinct()
@@ -140,8 +169,7 @@ def _confirm(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
                      & (estimate >= LEAST_PERCENT / 100 - ESTIMATE_MARGIN))
               .select("a", "b", "n_a", "n_b").checkpoint())
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-            .mapInArrow(_full_sets, "doc_id long, shingles array<long>").checkpoint())
+    sets = _sets_of(docs, needed).checkpoint()
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
@@ -180,14 +208,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     unsettled = _mixed(met.select(F.col("band").alias("key"), "doc_id").union(met.select("band", "middle")).distinct(),
                        component).select("doc_id").distinct()
     placed = _mixed(_rarest_shingles(docs, unsettled), component).checkpoint()
-    others = placed.where("component != largest").select(
-        "key", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "size", "rest")])
-    # From the first shingle that two sets share, the rest of either must hold all that they need in common.
-    enough = (100 + LEAST_PERCENT) * F.least("rest", "rest_a") >= LEAST_PERCENT * (F.col("size") + F.col("size_a"))
-    across = (others.join(placed, "key").where((F.col("component") != F.col("component_a")) & enough)
-              .select(F.greatest("doc_id", "doc_id_a").alias("a"), F.least("doc_id", "doc_id_a").alias("b")).distinct())
     settled = component.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
-    component = connected_components(settled.union(_confirm(across, signed, docs)))
+    component = connected_components(settled.union(_confirm(_across(placed), signed, docs)))
 
     named = classes.join(component.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select(
         *same, F.coalesce("component_id", "class_id").alias("component_id"))
@@ -199,8 +221,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, with all columns."""
-    gone = group_near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    gone = store(group_near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_gone")).distinct(),
+                 scratch_path(docs.sparkSession, "near-duplicates"))
+    # Only documents that may be gone are moved for the exact answer.
+    likely = F.coalesce(may_contain(gone.withColumnRenamed("_gone", "doc_id"))("doc_id"), F.lit(False))
+    checked = docs.where(likely).join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return docs.where(~likely).unionByName(checked)
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
