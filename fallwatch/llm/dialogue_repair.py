@@ -201,7 +201,9 @@ def _in_order(messages: DataFrame) -> DataFrame:
     Range partitions split a long dialogue as well.  Messages of one turn follow by role and text.
     """
     order = [F.col(c).asc_nulls_first() for c in ("conv_id", "turn", "role", "text")]
-    placed = (messages.select("conv_id", "turn", "role", "text").repartitionByRange(*order)
+    # Range bounds are drawn from a sample of the keys, so these hold only the start of each text.
+    placed = (messages.select("conv_id", "turn", "role", "text")
+              .repartitionByRange(*order[:3], F.substring("text", 1, 16).asc_nulls_first())
               .sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()))
     return store(placed, scratch_path(messages.sparkSession, "dialogue-messages"))
 
