@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions import classification as cls
 from fallwatch.operators import evaluation as ev
+from fallwatch.sources.recordings import name_tokens
 from fallwatch.sources.tables import MODEL_SCORES, read_table
 
 
@@ -45,6 +46,21 @@ def fold_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.confusion_matrix(folded, ["run_id", "fold"])
 
 
+def error_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missed falls and false alarms of each model run by movement and by volunteer.
+
+    Both are read from the recording's name and are null, a group of their own, where it does not parse.
+    """
+    names = name_tokens(F.col("recording_id"))
+    groups = F.array(*[F.struct(F.lit(d).alias("dimension"), names[d].alias("value")) for d in ("movement", "subject")])
+    missed, false_alarm = "label = 1 and prediction = 0", "label = 0 and prediction = 1"
+    return (_scores(spark, base_dir).select("run_id", "label", "prediction", F.explode(groups).alias("g"))
+            .groupBy("run_id", "g.dimension", "g.value")
+            .agg(F.count("*").alias("rows"), F.count_if(F.expr("label = 1")).alias("falls"),
+                 F.count_if(F.expr(missed)).alias("missed"), F.count_if(F.expr(false_alarm)).alias("false_alarms"))
+            .withColumn("error_rate", (F.col("missed") + F.col("false_alarms")) / F.col("rows")))
+
+
 def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.roc_curve(_scores(spark, base_dir), ["run_id"])
 
@@ -209,3 +225,21 @@ m AS (SELECT run_id, min(model) AS model FROM s GROUP BY run_id)
 SELECT c.run_id, c.fold, m.model, c.rows AS rows, {", ".join(f"{_METRICS[n]} AS {n}" for n in _ALL)}, auc.auc
 FROM c JOIN m USING (run_id)
 LEFT JOIN auc ON c.run_id = auc.run_id AND c.fold IS NOT DISTINCT FROM auc.fold""")
+
+ERROR_BREAKDOWN_SQL = """
+WITH scores AS (SELECT * FROM model_scores QUALIFY row_number() OVER (PARTITION BY score_id) = 1),
+tokens AS (
+  SELECT run_id, label, prediction, list_transform([1, 3, 4], lambda i:
+    CASE WHEN regexp_full_match(trim(string_split(recording_id, '.')[i]), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(string_split(recording_id, '.')[i]) AS INTEGER) END) AS t
+  FROM scores
+),
+valid AS (SELECT *, t[1] IS NOT NULL AND t[2] IS NOT NULL AND t[3] IS NOT NULL AS ok FROM tokens),
+grouped AS (
+  SELECT *, 'movement' AS dimension, CASE WHEN ok THEN t[1] END AS value FROM valid
+  UNION ALL SELECT *, 'subject', CASE WHEN ok THEN t[3] END FROM valid
+)
+SELECT run_id, dimension, value, count(*) AS rows, count(*) FILTER (label = 1) AS falls,
+  count(*) FILTER (label = 1 AND prediction = 0) AS missed, count(*) FILTER (label = 0 AND prediction = 1) AS false_alarms,
+  count(*) FILTER (label <> prediction) / count(*) AS error_rate
+FROM grouped GROUP BY run_id, dimension, value"""

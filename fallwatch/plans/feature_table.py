@@ -27,14 +27,19 @@ DIM = len(FEATURE_NAMES)
 TABLE_COLUMNS = ["recording_id", "subject", "repetition", "split", "fall", "label", "features"]
 
 
-def run_feature_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
-    """Quarantine, feature table and split counts, each written under ``out_dir``."""
+def run_feature_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                    clean: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Quarantine, feature table and split counts, each written under ``out_dir``.
+
+    Jobs that have stored the ``clean`` samples already pass them, so they are cleaned once.
+    """
     out = out_dir or scratch_path(spark, "features")
     files = read_table(spark, base_dir, RECORDING_FILES)
     samples = read_table(spark, base_dir, SENSOR_SAMPLES)
     quarantined = store(rec.quarantine(files, samples, ingest.TRIAL_FOLDER), f"{out}/quarantine")
-    accepted = rec.accepted_recordings(files, samples, ingest.TRIAL_FOLDER)
-    labelled = store(feat.features_with_split(rec.clean_samples(samples, accepted)), f"{out}/labelled")
+    if clean is None:
+        clean = rec.ingest_recordings(files, samples, ingest.TRIAL_FOLDER)
+    labelled = store(feat.features_with_split(clean), f"{out}/labelled")
     table = store(feat.encode_label(labelled).select(*TABLE_COLUMNS), f"{out}/features")
     counts = table.groupBy("split").agg(F.count(F.lit(1)).alias("recordings"))
     write_results(counts, f"{out}/split_counts")

@@ -16,6 +16,7 @@ from fallwatch.operators import models as mdl
 from fallwatch.operators import splits
 from fallwatch.operators.decomposition import fit_fold_pcas, model_table
 from fallwatch.operators.scaling import fit_scaler, standardize
+from fallwatch.operators.scoring import FallScorer
 from fallwatch.plans.feature_table import DIM, fit_rows, run_feature_job, held_out_rows
 
 FALL_WEIGHT = 10.0
@@ -147,6 +148,13 @@ def predict_scores(spark: SparkSession, base_dir: str, C: float = 1.0) -> DataFr
                        F.when(margin > 0, 1).otherwise(0).alias("prediction"))
 
 
+def fit_fall_scorer(table: DataFrame, C: float = 1.0) -> FallScorer:
+    """The model of ``predict_scores`` with its scaling, fitted on a stored feature table."""
+    fit = fit_rows(table)
+    scaler = fit_scaler(fit, DIM)
+    return FallScorer(scaler, mdl.fit_logistic(mdl.sized(weighted(standardize(fit, scaler))), C, "l2"))
+
+
 def decision_grid(spark: SparkSession, base_dir: str, columns: tuple[str, str] = ("acc_X_mean", "acc_X_std"),
                   step: float = 0.02, C: float = 1.0) -> DataFrame:
     """Classes of a weighted L2 logistic model on two z-scored features over a mesh.

@@ -8,6 +8,8 @@ given a reason and quarantined instead of aborting the load.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,14 @@ def _int_token(tokens: Column, i: int) -> Column:
     return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("int"))
 
 
+def name_tokens(stem: Column) -> dict[str, Column]:
+    """Movement, repetition and subject (tokens 0, 2, 3) of a file stem; all null if one is not an integer."""
+    tokens = F.split(stem, r"\.", -1)
+    found = {name: _int_token(tokens, i) for name, i in (("movement", 0), ("repetition", 2), ("subject", 3))}
+    valid = reduce(lambda a, b: a & b, [c.isNotNull() for c in found.values()])
+    return {name: F.when(valid, c) for name, c in found.items()}
+
+
 def recording_metadata(listed: DataFrame) -> DataFrame:
     """Parse movement, repetition and volunteer (tokens 0, 2, 3 of the stem).
 
@@ -42,22 +52,8 @@ def recording_metadata(listed: DataFrame) -> DataFrame:
     missing, empty or not an integer.
     """
     stem = F.regexp_replace(F.col("file_name"), r"\.mat$", "")
-    tokens = F.split(stem, r"\.", -1)
-    parsed = listed.select(
-        "path",
-        stem.alias("recording_id"),
-        _int_token(tokens, 0).alias("_m"),
-        _int_token(tokens, 2).alias("_r"),
-        _int_token(tokens, 3).alias("_s"),
-    )
-    valid = F.col("_m").isNotNull() & F.col("_r").isNotNull() & F.col("_s").isNotNull()
-    return parsed.select(
-        "path", "recording_id",
-        F.when(valid, F.col("_m")).alias("movement"),
-        F.when(valid, F.col("_r")).alias("repetition"),
-        F.when(valid, F.col("_s")).alias("subject"),
-        valid.alias("valid"),
-    )
+    return (listed.select("path", stem.alias("recording_id"), *[c.alias(n) for n, c in name_tokens(stem).items()])
+            .withColumn("valid", F.col("movement").isNotNull()))
 
 
 def sample_paths(samples: DataFrame) -> DataFrame:

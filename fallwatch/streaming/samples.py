@@ -23,10 +23,13 @@ it, so a replayed epoch is not merged twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallwatch.functions.channels import CHANNELS, FEATURE_NAMES, SAMPLE_RATE_HZ, STATS, TIME_COLUMN, nan_to_null
+from fallwatch.functions.channels import CHANNELS, SAMPLE_RATE_HZ, TIME_COLUMN, nan_to_null
+from fallwatch.functions.moments import moment_aggs, moment_features
 from fallwatch.operators import features as feat
 from fallwatch.sources import recordings as rec
 from fallwatch.sources.recordings import first_arrivals
@@ -49,7 +52,7 @@ def listing_verdicts(files: DataFrame, folder: str) -> DataFrame:
     return judged.select("path", "recording_id", "movement", "repetition", "subject", reason.alias("reason"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -75,7 +78,7 @@ def _clean_rows(batch: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataF
 
 def _new_rows(spark: SparkSession, clean: DataFrame, target: str, epoch: int) -> DataFrame:
     """Rows whose key no earlier epoch has stored."""
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         return clean
     stored = (spark.read.parquet(target).filter(F.col("epoch") < epoch)
               .select("bucket", "recording_id", "sample_idx"))
@@ -84,7 +87,7 @@ def _new_rows(spark: SparkSession, clean: DataFrame, target: str, epoch: int) ->
 
 def _append_clean(spark: SparkSession, new: DataFrame, target: str, epoch: int) -> None:
     rows = new.withColumn("epoch", F.lit(epoch))
-    if _exists(spark, target):
+    if path_exists(spark, target):
         mine = spark.read.parquet(target).filter(F.col("epoch") == epoch).select(
             "bucket", "recording_id", "sample_idx")
         rows = rows.join(mine, ["bucket", "recording_id", "sample_idx"], "left_anti")
@@ -152,13 +155,8 @@ _MOMENTS = ["n", "mean", "m2", "min", "max", "sq"]
 
 
 def batch_moments(rows: DataFrame) -> DataFrame:
-    aggs = [F.first("subject").alias("subject"), F.first("movement").alias("movement")]
-    for c in CHANNELS:
-        x = F.col(c)
-        aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"),
-                 (F.var_pop(x) * F.count(x)).alias(f"{c}__m2"), F.min(x).alias(f"{c}__min"),
-                 F.max(x).alias(f"{c}__max"), F.sum(x * x).alias(f"{c}__sq")]
-    return rows.groupBy("bucket", "recording_id").agg(*aggs)
+    return rows.groupBy("bucket", "recording_id").agg(
+        F.first("subject").alias("subject"), F.first("movement").alias("movement"), *moment_aggs())
 
 
 def _merge(c: str) -> list[Column]:
@@ -186,7 +184,7 @@ def merge_into_state(spark: SparkSession, batch: DataFrame, state_path: str, sta
     cols = [f"{c}__{m}" for c in CHANNELS for m in _MOMENTS]
     b = moments.select("bucket", "recording_id", F.lit(True).alias("b_present"), F.col("subject").alias("b_subject"),
                        F.col("movement").alias("b_movement"), *[F.col(x).alias(f"b_{x}") for x in cols])
-    if _exists(spark, state_path):
+    if path_exists(spark, state_path):
         touched = moments.select("bucket").distinct()
         stored = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
     else:
@@ -217,35 +215,23 @@ def merge_into_state(spark: SparkSession, batch: DataFrame, state_path: str, sta
 
 def features_from_state(state: DataFrame) -> DataFrame:
     """recording_id, subject, fall and the 63-value array, as the batch feature job defines them."""
-    def stat(c: str, s: str) -> Column:
-        n, mean, m2 = F.col(f"{c}__n"), F.col(f"{c}__mean"), F.col(f"{c}__m2")
-        if s == "mean":
-            return F.when(n > 0, mean)
-        if s == "std":
-            return F.when(n > 1, F.sqrt(m2 / (n - 1)))
-        if s == "var":
-            return F.when(n > 1, m2 / (n - 1))
-        if s == "min":
-            return F.when(n > 0, F.col(f"{c}__min"))
-        if s == "max":
-            return F.when(n > 0, F.col(f"{c}__max"))
-        if s == "range":
-            return F.when(n > 0, F.col(f"{c}__max") - F.col(f"{c}__min"))
-        return F.when(n > 0, F.sqrt(F.col(f"{c}__sq") / n))
-    values = [stat(c, s).cast("double") for c in CHANNELS for s in STATS]
-    assert len(values) == len(FEATURE_NAMES)
-    return state.select("recording_id", "subject", feat.fall_label().alias("fall"),
-                        F.array(*values).alias("features"))
+    return state.select("recording_id", "subject", feat.fall_label().alias("fall"), moment_features().alias("features"))
 
 
 def run_feature_stream(spark: SparkSession, samples_path: str, files: DataFrame, folder: str,
-                       out_dir: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Ingest stream whose every batch also updates the per-recording moments."""
+                       out_dir: str, checkpoint: str, max_files: int | None = None,
+                       revise: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Ingest stream whose every batch also updates the per-recording moments.
+
+    The features of the recordings that an epoch touches are written to ``updates``.  With ``revise``, what it
+    makes of them is written instead.
+    """
     def update(new: DataFrame, epoch: int) -> None:
         merge_into_state(spark, new, f"{out_dir}/state", f"{out_dir}/staging/state/epoch={epoch}", epoch)
         touched = new.select("recording_id").distinct()
         updated = spark.read.parquet(f"{out_dir}/state").join(touched, "recording_id", "left_semi")
-        features_from_state(updated).write.mode("overwrite").parquet(f"{out_dir}/updates/epoch={epoch}")
+        features = features_from_state(updated)
+        (revise(features) if revise else features).write.mode("overwrite").parquet(f"{out_dir}/updates/epoch={epoch}")
 
     run_ingest_stream(spark, samples_path, files, folder, out_dir, checkpoint, max_files, on_batch=update)
 

@@ -8,8 +8,11 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fallwatch.plans import ingest, streams
+from fallwatch.plans import ingest, models, streams
+from fallwatch.plans.feature_table import build_feature_table
 from fallwatch.plans.ingest import TRIAL_FOLDER
+from fallwatch.plans.models import fit_fall_scorer
+from fallwatch.sources.sinks import write_results
 from fallwatch.sources.tables import RECORDING_FILES, SENSOR_SAMPLES, read_table
 from fallwatch.streaming import samples as stream
 from tests.support import assert_same_rows, spark_rows
@@ -66,6 +69,24 @@ def test_feature_stream_equals_batch_features(spark, odd_dir):
     _same(stream.read_features(spark, out), ingest.recording_features(spark, odd_dir))
 
 
+def test_scores_are_revised_and_survive_a_restart(spark, sf_small):
+    folder = _split_by_arrival(spark, sf_small, 3)
+    base, out = tempfile.mkdtemp(prefix="score-base-"), tempfile.mkdtemp(prefix="score-out-")
+    shutil.copy(f"{sf_small}/recording_files.parquet", base)
+    live = f"{base}/sensor_samples.parquet"
+    # The model is fitted on the whole table before the stream starts.
+    read_table(spark, sf_small, SENSOR_SAMPLES).write.parquet(f"{folder}/whole/sensor_samples.parquet")
+    shutil.copy(f"{sf_small}/recording_files.parquet", f"{folder}/whole")
+    write_results(fit_fall_scorer(build_feature_table(spark, f"{folder}/whole")).table(spark), f"{out}/model")
+    for parts in ((1, 2), (3,)):
+        for p in parts:
+            shutil.copytree(f"{folder}/all/part{p:02d}", live, dirs_exist_ok=True)
+        got = streams.stream_score_recordings(spark, base, out)
+    _same(got, models.predict_scores(spark, sf_small))
+    revised = spark.read.parquet(f"{out}/updates").groupBy("recording_id").agg(F.count_distinct("margin").alias("n"))
+    assert revised.where("n > 1").count() > 0
+
+
 def test_upsert_equals_batch_features(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="upsert-")
     got = streams.upsert_recording_features(spark, odd_dir, out_dir=out)
