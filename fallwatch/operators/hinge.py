@@ -11,7 +11,7 @@ barrier is lowered until this bound is small.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ GAP = 1e-6
 MAX_STEPS = 300
 
 
-def _row_sums(x: np.ndarray, y: np.ndarray, cost: np.ndarray, theta: np.ndarray, barrier: float) -> np.ndarray:
+def row_sums(x: np.ndarray, y: np.ndarray, cost: np.ndarray, theta: np.ndarray, barrier: float) -> np.ndarray:
     """Value, hinge loss, rows, gradient and curvature, summed over rows and laid end to end."""
     short = 1 - y * (x @ theta)
     root = np.hypot(cost * short, 2 * barrier)
@@ -47,7 +47,7 @@ def _sums(df: DataFrame, C: float, theta: np.ndarray, barrier: float) -> np.ndar
             if len(batch):
                 x = np.column_stack([np.stack(batch["features"].to_numpy()), np.ones(len(batch))])
                 y = np.where(batch["label"].to_numpy() == 1, 1.0, -1.0)
-                total += _row_sums(x, y, C * batch["weight"].to_numpy(float), theta, barrier)
+                total += row_sums(x, y, C * batch["weight"].to_numpy(float), theta, barrier)
         yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
 
     sums = (df.select("features", "label", "weight").mapInPandas(partial, "place int, value double")
@@ -57,18 +57,20 @@ def _sums(df: DataFrame, C: float, theta: np.ndarray, barrier: float) -> np.ndar
     return total
 
 
-def minimise(sums: Callable[[np.ndarray, float], np.ndarray], size: int, barrier: float,
-             gap: float = GAP) -> np.ndarray:
-    """Coefficients and, last, the free intercept; ``sums`` gives ``_row_sums`` over all rows."""
+def descend(size: int, barrier: float, gap: float = GAP) -> Generator[tuple[np.ndarray, float], np.ndarray, np.ndarray]:
+    """Minimise step by step: yields a point and a barrier, is sent ``row_sums`` over all rows there.
+
+    Returns the coefficients and, last, the free intercept.
+    """
     theta, penalised = np.zeros(size), np.append(np.ones(size - 1), 0.0)
 
-    def at(point: np.ndarray) -> tuple:
-        total = sums(point, barrier)
+    def at(point: np.ndarray) -> Generator:
+        total = yield point, barrier
         ridge = 0.5 * point @ (penalised * point)
         return (ridge + total[0], penalised * point + total[3:3 + size],
                 np.diag(penalised) + total[3 + size:].reshape(size, size), ridge + total[1], total[2])
 
-    value, gradient, curvature, objective, rows = at(theta)
+    value, gradient, curvature, objective, rows = yield from at(theta)
     least = 1e-6 * objective  # where the classes separate without any cost
     for _ in range(MAX_STEPS):
         move = -np.linalg.solve(curvature, gradient)
@@ -77,10 +79,10 @@ def minimise(sums: Callable[[np.ndarray, float], np.ndarray], size: int, barrier
             if 3 * rows * barrier <= gap * max(objective, least):
                 return theta
             barrier /= 10
-            value, gradient, curvature, objective, rows = at(theta)
+            value, gradient, curvature, objective, rows = yield from at(theta)
             continue
         length = 1.0
-        while (new := at(theta + length * move))[0] > value - 1e-4 * length * decrement + 1e-12 * abs(value):
+        while (new := (yield from at(theta + length * move)))[0] > value - 1e-4 * length * decrement + 1e-12 * abs(value):
             length /= 3
             if length < 1e-9:
                 raise RuntimeError("the hinge fit cannot improve before its optimum")
@@ -89,6 +91,18 @@ def minimise(sums: Callable[[np.ndarray, float], np.ndarray], size: int, barrier
     raise RuntimeError(f"the hinge fit did not reach its optimum in {MAX_STEPS} steps")
 
 
+def minimise(sums: Callable[[np.ndarray, float], np.ndarray], size: int, barrier: float,
+             gap: float = GAP) -> np.ndarray:
+    """Coefficients and, last, the free intercept; ``sums`` gives ``row_sums`` over all rows."""
+    steps = descend(size, barrier, gap)
+    wanted = next(steps)
+    while True:
+        try:
+            wanted = steps.send(sums(*wanted))
+        except StopIteration as end:
+            return end.value
+
+
 def fit_hinge(df: DataFrame, C: float, gap: float = GAP) -> tuple[np.ndarray, float]:
     """Coefficients and intercept that minimise 0.5 |beta|^2 + C sum w max(0, 1 - y (beta.x + b)).
 
