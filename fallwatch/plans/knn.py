@@ -56,6 +56,8 @@ def cv_votes(data: DataFrame, n_folds: int, ks: list[int], ps: list[int],
     projected = project_by_model(copies, table, "model")
     points = projected.select("model", F.col("recording_id").alias("id"), "label", F.col("pcs").alias("vec"),
                               (F.col("fold") != F.col("model")).alias("is_ref"), F.lit(True).alias("is_query"))
+    # Each distance reads the points several times; stored, they are projected once and later plans stay small.
+    points = store(points, scratch_path(spark, "knn-points"))
     out = None
     for p in ps:
         shares = votes(nearest_neighbors(points, max(ks), p), ks).withColumn("p", F.lit(p))

@@ -8,8 +8,9 @@ every row under every (fold, candidate) model is a join with one small
 coefficient table, whose size is fixed by the grid and fold count.
 
 Least-squares candidates are solved on the driver from per-(fold, class)
-moment sums of one pass; MLlib fits (logistic, forest) run concurrently
-from a thread pool, since each is a short distributed job.
+moment sums of one pass, and other linear candidates are fitted together.
+Forests grow concurrently from a thread pool, since each is a short
+distributed job.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from fallwatch.operators import evaluation as ev
 from fallwatch.operators import models as mdl
 from fallwatch.operators import splits
 from fallwatch.operators.decomposition import column_means, fit_fold_pcas, fit_pca
+from fallwatch.operators.joint import Fit, fit_together
 from fallwatch.plans.feature_table import DIM, fit_rows, run_feature_job, held_out_rows
 from fallwatch.plans.models import importance_table
 from fallwatch.plans.presets import CLASS_WEIGHT, CURVES, SEARCHES
@@ -92,18 +94,20 @@ def linear_models(family: str, data: DataFrame, n_folds: int, candidates: list[d
         weighted.unpersist()
         return out
 
-    def fit(job):
-        f, c = job
-        sc = scalers[f]
-        train = _standardized(weighted.filter(F.col("fold") != f) if f >= 0 else weighted, sc.mean, sc.scale)
-        p = candidates[c]
-        return job, ("linear", mdl.fit_logistic(train, p["C"], p["penalty"], max_iter, tol), sc)
-
-    # L2 logistic and all SVM models of every fold and candidate advance
-    # together, one pass per optimiser step; the rest are fitted one by one.
-    together = [j for j in jobs if family == "svm"
-                or (family == "logistic" and candidates[j[1]]["penalty"] == "l2")]
     out = {}
+    # Linear models of every fold and candidate are fitted together, each to a proven gap.
+    linear = [(f, c) for f, c in jobs if candidates[c].get("kernel", "linear") == "linear"]
+    if linear:
+        loss = "logistic" if family == "logistic" else "hinge"
+        sets = F.array_except(F.sequence(F.lit(0), F.lit(n_folds)), F.array("fold"))
+        # The last set has the rows of all folds.
+        fits = [Fit(f if f >= 0 else n_folds, loss, candidates[c]["C"], penalty=candidates[c].get("penalty", "l2"))
+                for f, c in linear]
+        for job, scorer in zip(linear, fit_together(weighted.withColumn("sets", sets), fits, n_folds + 1)):
+            out[job] = ("linear", scorer.model, scorer.scaler)
+
+    # Kernel models advance together too, one pass per optimiser step.
+    together = [j for j in jobs if j not in out]
     if together:
         specs = {}
         maps = {}
@@ -111,25 +115,16 @@ def linear_models(family: str, data: DataFrame, n_folds: int, candidates: list[d
         for i, (f, c) in enumerate(together):
             p = candidates[c]
             sc = scalers[f]
-            if family == "logistic":
-                specs[i] = batched.Spec(f, "logistic", p["C"], sc.mean, sc.scale)
-            elif p.get("kernel", "linear") == "linear":
-                specs[i] = batched.Spec(f, "hinge", p["C"], sc.mean, sc.scale)
-            else:
-                if f not in landmarks:
-                    pool_rows = weighted.filter(F.col("fold") != f) if f >= 0 else weighted
-                    landmarks[f] = (mdl.pick_landmarks(pool_rows) - sc.mean) / sc.scale
-                kmap = mdl.kernel_map(landmarks[f], p["gamma"])
-                maps[i] = kmap
-                specs[i] = batched.Spec(f, "hinge", p["C"], sc.mean, sc.scale, kmap.landmarks, kmap.proj,
-                                        kmap.gamma)
+            if f not in landmarks:
+                pool_rows = weighted.filter(F.col("fold") != f) if f >= 0 else weighted
+                landmarks[f] = (mdl.pick_landmarks(pool_rows) - sc.mean) / sc.scale
+            kmap = mdl.kernel_map(landmarks[f], p["gamma"])
+            maps[i] = kmap
+            specs[i] = batched.Spec(f, "hinge", p["C"], sc.mean, sc.scale, kmap.landmarks, kmap.proj, kmap.gamma)
         thetas = batched.train(weighted, specs, max_steps=max_iter, tol=tol)
         for i, (f, c) in enumerate(together):
             model = mdl.LinearModel(thetas[i][:-1], float(thetas[i][-1]))
-            out[(f, c)] = ("kernel", (maps[i], model), scalers[f]) if i in maps else ("linear", model, scalers[f])
-    rest = [j for j in jobs if j not in set(together)]
-    with ThreadPoolExecutor(THREADS) as pool:
-        out.update(dict(pool.map(fit, rest)))
+            out[(f, c)] = ("kernel", (maps[i], model), scalers[f])
     weighted.unpersist()
     return out
 

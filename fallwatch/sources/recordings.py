@@ -61,17 +61,21 @@ def sample_paths(samples: DataFrame) -> DataFrame:
     return samples.select("path").distinct().withColumn("_has_rows", F.lit(True))
 
 
+def _listing_reason() -> Column:
+    """Why a file's listing entry alone rules it out; null if it does not."""
+    return (F.when(F.col("valid").isNull(), "not_listed")
+            .when(~F.col("valid"), "bad_name")
+            .when(~F.coalesce(F.col("matrix_name") == F.lit(MATRIX_NAME), F.lit(False)), "no_matrix")
+            .when(F.col("n_cols").isNull() | (F.col("n_cols") < MIN_COLUMNS), "too_few_columns"))
+
+
 def validate_recordings(files: DataFrame, samples: DataFrame, folder: str) -> DataFrame:
     """One accept/reject verdict per stored file, with the first reason that applies."""
     meta = recording_metadata(scan_recordings(files, folder)).select("path", "valid")
     judged = (files.select("path", "matrix_name", "n_cols")
               .join(meta, "path", "left")
               .join(sample_paths(samples), "path", "left"))
-    reason = (F.when(F.col("valid").isNull(), "not_listed")
-              .when(~F.col("valid"), "bad_name")
-              .when(~F.coalesce(F.col("matrix_name") == F.lit(MATRIX_NAME), F.lit(False)), "no_matrix")
-              .when(F.col("n_cols").isNull() | (F.col("n_cols") < MIN_COLUMNS), "too_few_columns")
-              .when(F.col("_has_rows").isNull(), "empty"))
+    reason = F.coalesce(_listing_reason(), F.when(F.col("_has_rows").isNull(), "empty"))
     return judged.select("path", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
@@ -82,6 +86,16 @@ def accepted_recordings(files: DataFrame, samples: DataFrame, folder: str) -> Da
     return meta.join(verdicts, "path").drop("valid")
 
 
+def usable_recordings(files: DataFrame, folder: str) -> DataFrame:
+    """Files that the listing accepts, with their parsed metadata.
+
+    Some may have no samples.  A join to the samples drops these, so jobs on samples need not look for them first.
+    """
+    listed = recording_metadata(scan_recordings(files, folder))
+    return (listed.join(files.select("path", "matrix_name", "n_cols"), "path")
+            .where(_listing_reason().isNull()).select(*[c for c in listed.columns if c != "valid"]))
+
+
 def quarantine(files: DataFrame, samples: DataFrame, folder: str) -> DataFrame:
     """Rejected files with their reason."""
     return (validate_recordings(files, samples, folder)
@@ -92,13 +106,12 @@ def first_arrivals(samples: DataFrame, value_cols: list[str]) -> DataFrame:
     """One row per (path, row_idx): the values of the earliest-received copy.
 
     ``min_by`` is a partial aggregate, so a hot file's repeats are combined on
-    the map side before the shuffle on (path, row_idx).
+    the map side before the shuffle on (path, row_idx).  Each column has a
+    ``min_by`` of its own, which lets Spark aggregate numbers by hash instead of
+    sorting; copies that arrived at the same moment are equal.
     """
-    kept = F.min_by(F.struct(*value_cols), F.col("received_at")).alias("_kept")
     return (samples.groupBy("path", "row_idx")
-            .agg(kept, F.min("received_at").alias("received_at"))
-            .select("path", "row_idx", *[F.col(f"_kept.{c}").alias(c) for c in value_cols],
-                    "received_at"))
+            .agg(*[F.min_by(c, "received_at").alias(c) for c in value_cols], F.min("received_at").alias("received_at")))
 
 
 def dedupe_samples(samples: DataFrame) -> DataFrame:
@@ -142,4 +155,4 @@ def clean_samples(samples: DataFrame, accepted: DataFrame, rate_hz: float = SAMP
 
 def ingest_recordings(files: DataFrame, samples: DataFrame, folder: str) -> DataFrame:
     """Clean sample table keyed by (recording_id, sample_idx), with metadata."""
-    return clean_samples(samples, accepted_recordings(files, samples, folder))
+    return clean_samples(samples, usable_recordings(files, folder))

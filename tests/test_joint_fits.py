@@ -30,3 +30,19 @@ def test_joint_fits_equal_single_fits(spark):
         used = got.model.coefficients[list(fit.columns or range(4))]
         assert used == pytest.approx(want.coefficients, abs=2e-3 if fit.loss == "hinge" else 1e-5)
         assert got.model.intercept == pytest.approx(want.intercept, abs=2e-3 if fit.loss == "hinge" else 1e-5)
+
+
+def test_l1_fits_meet_their_optimality_conditions(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(0, 1, (300, 6))
+    y = np.where(x[:, 0] - 0.5 * x[:, 1] + rng.normal(0, 1, 300) > 0, 1.0, -1.0)
+    rows = [([float(v) for v in r], int(c > 0), 1.0, [0]) for r, c in zip(x, y)]
+    df = spark.createDataFrame(rows, "features array<double>, label int, weight double, sets array<int>").coalesce(1).cache()
+    for C in (0.05, 1.0):
+        got = fit_together(df, [Fit(0, "logistic", C, penalty="l1")], 1)[0]
+        z = np.column_stack([(x - got.scaler.mean) / got.scaler.scale, np.ones(300)])
+        theta = np.append(got.model.coefficients, got.model.intercept)
+        slope = -C * ((y / (1 + np.exp(y * (z @ theta)))) @ z)
+        assert np.abs(slope + np.sign(theta))[theta != 0] == pytest.approx(0, abs=1e-6)
+        assert (np.abs(slope[theta == 0]) <= 1 + 1e-6).all()
+    assert 0 < np.count_nonzero(theta)
