@@ -110,3 +110,18 @@ def roc_curve(scored: DataFrame, by: list[str]) -> DataFrame:
                            F.when(F.col("n_neg") > 0, F.lit(0.0)).alias("fpr"),
                            F.when(F.col("n_pos") > 0, F.lit(0.0)).alias("tpr"))
     return origin.unionByName(points)
+
+
+def best_thresholds(scored: DataFrame, by: list[str]) -> DataFrame:
+    """Per group: the score from which on rows should count as falls, by F2, and that F2.
+
+    Of thresholds with equal F2 the greatest is taken.  Groups without a positive row are left out.
+    """
+    steps = roc_steps(scored, by)
+    totals = _group_totals(steps, by).where("n_pos > 0").select(*by, "n_pos")
+    hits, all_marked = 5 * F.col("tps"), F.col("tps") + 4 * F.col("n_pos") + F.col("fps")
+    # Decimals tell apart fractions of large counts that are the same double.
+    exact = hits.cast("decimal(19,0)") / all_marked.cast("decimal(19,0)")
+    return (_join_groups(steps, totals, by)
+            .groupBy(*by).agg(F.max(F.struct(exact.alias("f2"), "score", (hits / all_marked).alias("as_double"))).alias("best"))
+            .select(*by, F.col("best.score").alias("threshold"), F.col("best.as_double").alias("f2")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fallwatch.functions import classification as cls
 from fallwatch.operators import evaluation as ev
+from fallwatch.operators.comparison import compare_pairs
 from fallwatch.sources.recordings import name_tokens
 from fallwatch.sources.tables import MODEL_SCORES, read_table
 
@@ -107,6 +108,27 @@ def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "mcc", "auc")
 
 
+def choose_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarm threshold of each model run, chosen by F2 on its cross-validation scores, and its gain on held-out volunteers.
+
+    ``default_f2`` is that of the exported predictions.  Held-out rows never affect the threshold.
+    """
+    scores = _scores(spark, base_dir)
+    usable = scores.where(F.col("score").isNotNull() & ~F.isnan("score"))
+    chosen = ev.best_thresholds(usable.where("fold IS NOT NULL"), ["run_id"]).withColumnRenamed("f2", "cv_f2")
+    held_out = usable.where("fold IS NULL").join(chosen.select("run_id", "threshold"), "run_id", "left")
+    above = held_out.withColumn("prediction", F.when(F.col("score") >= F.col("threshold"), 1).otherwise(0))
+    default = ev.confusion_counts(held_out, ["run_id"]).select("run_id", cls.f_beta(2).alias("default_f2"))
+    test = ev.confusion_counts(above.where("threshold IS NOT NULL"), ["run_id"]).select("run_id", cls.f_beta(2).alias("test_f2"))
+    return (scores.select("run_id").distinct().join(chosen, "run_id", "left").join(test, "run_id", "left")
+            .join(default, "run_id", "left").select("run_id", "threshold", "cv_f2", "test_f2", "default_f2"))
+
+
+def compare_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every two model runs: is one right on held-out recordings more often than chance explains?"""
+    return compare_pairs(read_table(spark, base_dir, MODEL_SCORES).where("fold IS NULL"))
+
+
 def write_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Persist the per-run, per-fold report as Parquet and continue from the stored copy."""
     from fallwatch.session import scratch_path
@@ -243,3 +265,40 @@ SELECT run_id, dimension, value, count(*) AS rows, count(*) FILTER (label = 1) A
   count(*) FILTER (label = 1 AND prediction = 0) AS missed, count(*) FILTER (label = 0 AND prediction = 1) AS false_alarms,
   count(*) FILTER (label <> prediction) / count(*) AS error_rate
 FROM grouped GROUP BY run_id, dimension, value"""
+
+CHOOSE_THRESHOLDS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM model_scores),
+usable AS (SELECT * FROM s WHERE score IS NOT NULL AND NOT isnan(score)),
+steps AS (
+  SELECT run_id, score, sum(sum(label)) OVER w AS tp, sum(sum(1 - label)) OVER w AS fp,
+    sum(sum(label)) OVER (PARTITION BY run_id) AS falls
+  FROM usable WHERE fold IS NOT NULL GROUP BY run_id, score WINDOW w AS (PARTITION BY run_id ORDER BY score DESC)
+),
+chosen AS (
+  SELECT run_id, score AS threshold, 5 * tp / (tp + 4 * falls + fp) AS cv_f2 FROM steps WHERE falls > 0
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY 5 * tp / (tp + 4 * falls + fp) DESC, score DESC) = 1
+),
+held_out AS (
+  SELECT run_id, any_value(threshold) AS threshold, count(*) FILTER (label = 1) AS falls,
+    count(*) FILTER (label = 1 AND score >= threshold) AS tp, count(*) FILTER (score >= threshold) AS marked,
+    count(*) FILTER (label = 1 AND prediction = 1) AS default_tp, count(*) FILTER (prediction = 1) AS default_marked
+  FROM usable LEFT JOIN chosen USING (run_id) WHERE fold IS NULL GROUP BY run_id
+)
+SELECT run_id, c.threshold, cv_f2,
+  CASE WHEN h.threshold IS NOT NULL THEN coalesce(5 * tp / nullif(4 * falls + marked, 0), 0) END AS test_f2,
+  CASE WHEN h.run_id IS NOT NULL THEN coalesce(5 * default_tp / nullif(4 * falls + default_marked, 0), 0) END AS default_f2
+FROM (SELECT DISTINCT run_id FROM s) LEFT JOIN chosen c USING (run_id) LEFT JOIN held_out h USING (run_id)"""
+
+COMPARE_RUNS_SQL = """
+WITH latest AS (
+  SELECT run_id, recording_id, label = prediction AS ok FROM model_scores WHERE fold IS NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, recording_id ORDER BY score_id DESC) = 1
+),
+pairs AS (
+  SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS recordings,
+    count(*) FILTER (a.ok AND NOT b.ok) AS only_a, count(*) FILTER (b.ok AND NOT a.ok) AS only_b
+  FROM latest a JOIN latest b ON a.recording_id IS NOT DISTINCT FROM b.recording_id AND a.run_id < b.run_id GROUP BY ALL
+)
+SELECT *, least(1, 2 * list_sum(list_transform(range(0, least(only_a, only_b) + 1), lambda i: exp(
+  lgamma(only_a + only_b + 1) - lgamma(i + 1) - lgamma(only_a + only_b - i + 1) - (only_a + only_b) * ln(2))))) AS p_value
+FROM pairs"""

@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallwatch.functions.channels import CHANNELS, SAMPLE_RATE_HZ
+from fallwatch.functions.channels import CHANNELS, FEATURE_NAMES, SAMPLE_RATE_HZ
+from fallwatch.operators.drift import period_distances
 from fallwatch.operators.dropouts import channel_gaps
 from fallwatch.operators.features import FALL_MOVEMENT, split_of
 from fallwatch.operators.windows import alarm_starts, window_features
 from fallwatch.plans import ingest
-from fallwatch.plans.feature_table import run_feature_job
+from fallwatch.plans.feature_table import build_feature_table, run_feature_job
 from fallwatch.plans.models import fit_fall_scorer
 from fallwatch.session import scratch_path
+from fallwatch.sources.recordings import usable_recordings
 from fallwatch.sources.sinks import store
 from fallwatch.sources.tables import RECORDING_FILES, read_table
 
@@ -84,6 +86,25 @@ def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("rejected_share", F.col("rejected") / F.col("files")))
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each week's new recordings lie from all earlier ones, feature by feature.
+
+    ``distance`` is the greatest difference between the shares of values up to any number (0: alike, 1: apart).
+    It shows when devices, or the way they are worn, change.
+    """
+    stored = read_table(spark, base_dir, RECORDING_FILES)
+    files = usable_recordings(stored, ingest.TRIAL_FOLDER).join(stored.select("path", "modified_at"), "path")
+    weeks = build_feature_table(spark, base_dir).join(
+        files.select("recording_id", week_of(F.col("modified_at")).alias("week")), "recording_id")
+    named = F.arrays_zip(F.array(*map(F.lit, FEATURE_NAMES)).alias("feature"), F.col("features").alias("value"))
+    values = store(weeks.select("week", F.explode(named).alias("x")).select("week", "x.*"), scratch_path(spark, "weekly-features"))
+    first = values.agg(F.min("week")).first()[0]
+    week_number = F.floor(F.date_diff("week", F.lit(first).cast("date")) / 7).cast("int")
+    distances = period_distances(values.select("feature", week_number.alias("period"), "value"))
+    return distances.select(F.date_add(F.lit(first).cast("date"), F.col("period") * 7).alias("week"), "feature",
+                            "recordings", "earlier", "distance")
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in plain SQL over the stored tables.
 
