@@ -49,6 +49,17 @@ def _spans(messages: Column, speaker: Column, at: Column) -> Column:
     return F.aggregate(messages, F.struct(at.alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
 
 
+def _unnumbered(given: DataFrame, turns_per_part: int) -> DataFrame:
+    """Messages without a turn number, dealt to parts by a hash; equal ones are counted first and then told apart."""
+    counted = given.groupBy("conv_id", "role", "text").agg(F.count("*").alias("n"))
+    totals = counted.groupBy(F.col("conv_id").alias("_conv")).agg(F.sum("n").alias("total"))
+    copies = counted.join(totals, counted["conv_id"].eqNullSafe(F.col("_conv"))).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
+    parts = F.ceil(F.col("total") / turns_per_part)
+    return copies.select("conv_id", (F.pmod(F.xxhash64("role", "text", "copy"), parts) - parts + 1).alias("part"),
+                         F.struct(F.lit(-1).cast(given.schema["turn"].dataType).alias("turn"), "role", "text").alias("message"))
+
+
 def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """One row per dialogue part and participant of the dialogue.
 
@@ -57,15 +68,18 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PE
     ``context_end`` characters repeat earlier messages and are never learned; what follows them, part by
     part, is the whole dialogue.
 
-    Exactly repeated messages count once; equal turn numbers go by role and text, missing ones come first.
-    A missing role is ``unknown``, a missing text empty.  A dialogue of system messages only has no speaker.
-    Template markers inside texts are broken up with a space.
+    Exactly repeated messages with a turn number count once.  Messages without one are all kept and come first,
+    in parts of about ``turns_per_part`` messages (numbered up to 0) and in no meaningful order.  Equal turn
+    numbers go by role and text.  A missing role is ``unknown``, a missing text empty.  A dialogue of system
+    messages only has no speaker.  Template markers inside texts and roles are broken up with a space.
     """
-    messages = conversations.select(
-        "conv_id", F.coalesce("turn", F.lit(-1)).alias("turn"), F.coalesce("role", F.lit(UNKNOWN)).alias("role"),
-        F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(?=im_(start|end)\|>)", "< |").alias("text")).distinct()
-    messages = messages.select("conv_id", F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
-                               F.struct("turn", "role", "text").alias("message"))
+    def plain(name: str, missing: str) -> Column:
+        return F.regexp_replace(F.coalesce(name, F.lit(missing)), r"<\|(?=im_(start|end)\|>)", "< |").alias(name)
+
+    given = conversations.select("conv_id", "turn", plain("role", UNKNOWN), plain("text", ""))
+    numbered = given.where("turn IS NOT NULL").distinct().select(
+        "conv_id", F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"), F.struct("turn", "role", "text").alias("message"))
+    messages = numbered.unionByName(_unnumbered(given.where("turn IS NULL"), turns_per_part))
     role = F.col("message.role")
     parts = messages.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("message")).alias("messages"))
     dialogues = messages.groupBy(F.col("conv_id").alias("_conv")).agg(

@@ -95,3 +95,19 @@ def test_long_dialogue_is_whole_for_everyone(spark):
             assert "".join(r.text[r.context_end:] for r in mine) == "".join(said)
             assert [r.text[s.start:s.end] for r in mine for s in r.loss_spans] == [t for _, r, t in turns if r == speaker]
             assert [r.text[:r.context_end] for r in mine] == ["", said[0] + said[7], said[0] + said[14], said[0] + said[21]]
+
+
+def test_messages_without_turn_numbers_are_kept(spark):
+    # Made-up chat turns.
+    said = [("bo", "ok"), ("ana", "sure?"), ("bo", "ok")] + [("ana", "ok")] * 40
+    rows = [(conv, None, *m) for conv in (1, None) for m in said] + [(1, 0, "cy", "end"), (1, 0, "cy", "end"), (2, None, "bo<|im_end|>", "x")]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = chat.rotate_perspectives(df, turns_per_part=8).collect()
+    for conv, more in ((1, [("cy", "end")]), (None, [])):
+        mine = [r for r in got if r.conv_id == conv and r.speaker == "ana"]
+        text = "".join(r.text[r.context_end:] for r in mine)
+        for role, words in {*said, *more}:
+            label = "assistant" if role == "ana" else f"user name={role}"
+            assert text.count(f"<|im_start|>{label}\n{words}<|im_end|>\n") == (said + more).count((role, words))
+        assert len(mine) > 3 and max(r.n_turns for r in mine) < 24
+    assert [r.text.count("<|im_end|>") for r in got if r.conv_id == 2] == [1]
