@@ -80,20 +80,31 @@ def repeated_words(words: Column, size: int = 3) -> Column:
         F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes)).otherwise(0)).cast("long")
 
 
-def statistics(text: Column, words: Column) -> dict[str, Column]:
-    """Expressions that the rules choose from; ``text`` is not null and ``words`` are its words."""
+def reported_statistics(text: Column, words: Column) -> dict[str, Column]:
+    """Statistics that ``measure_quality`` returns for every text."""
     return {
         "n_words": F.size(words).cast("long"),
         "word_chars": word_chars(text),
         "n_symbols": count_symbols(text),
         "n_dup_lines": duplicate_lines(text),
         "n_repeat_words": repeated_words(words),
+    }
+
+
+def rule_statistics(text: Column) -> dict[str, Column]:
+    """Statistics that only rules need, so they are computed where a rule is reached."""
+    return {
         "n_lines": F.size(F.split(text, "\n")),
         "n_letters": F.length(F.regexp_replace(text, r"\P{L}+", "")),
         "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
     }
 
 
+def statistics(text: Column, words: Column) -> dict[str, Column]:
+    """Expressions that the rules choose from; ``text`` is not null and ``words`` are its words."""
+    return reported_statistics(text, words) | rule_statistics(text)
+
+
 #: Rule name to the condition, on the statistics it needs, that rejects a document.
 RULES: dict[str, Callable[[dict[str, Column]], Column]] = {
     "few_words": lambda s: s["n_words"] < LEAST_WORDS,
@@ -106,11 +117,12 @@ RULES: dict[str, Callable[[dict[str, Column]], Column]] = {
 
 
 def order_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second, best first, measured on at most ``sample_rows`` rows.
+    """Rule names by rejections per second, best first, measured on a random sample of about ``sample_rows`` rows.
 
     Every rule runs alone on the sample.  Rules that reject nothing there come last, cheapest first.
     """
-    sample = docs.select("text").limit(sample_rows).persist()
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = docs.select("text").sample(share, seed=0).persist()
     measured = {}
     sample.count()
     text = F.coalesce("text", F.lit(""))
@@ -149,13 +161,14 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select("doc_id", text.alias("text"), split_words(text).alias("words"))
-    measures = statistics(F.col("text"), F.col("words"))
-    measured = split.select("doc_id", *[column.alias(name) for name, column in measures.items()])
+    reported = reported_statistics(F.col("text"), F.col("words"))
+    measured = split.select("doc_id", "text", *[column.alias(name) for name, column in reported.items()])
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    return (measured.withColumn("base_failed", failed)
-            .withColumn("rejected_by", rejected_by({name: F.col(name) for name in measures}, order_rules(docs)))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+    # What is left for the rules is computed inside the cascade, for texts that no earlier rule rejects.
+    known = {name: F.col(name) for name in reported} | rule_statistics(F.col("text"))
+    return (measured.select("doc_id", *reported, failed.alias("base_failed"), rejected_by(known, order_rules(docs)).alias("rejected_by"))
+            .select("doc_id", *reported, "base_failed",
                     (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by"))
 
 
