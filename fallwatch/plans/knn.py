@@ -152,10 +152,14 @@ def knn_validation_curves(spark: SparkSession, base_dir: str, out_dir: str | Non
     return store(_summary(per_fold, ["p", "n_neighbors", "split"]), f"{out}/summary")
 
 
-def knn_tune_and_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Search, refit of the winner on all training rows, held-out report."""
+def knn_tune_and_evaluate(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                          table: DataFrame | None = None) -> DataFrame:
+    """Search, refit of the winner on all training rows, held-out report.
+
+    ``table`` is a stored feature table to use instead of building one.
+    """
     out = out_dir or scratch_path(spark, "knn-tune")
-    table = _table(spark, base_dir, f"{out}/feature_job")
+    table = _table(spark, base_dir, f"{out}/feature_job") if table is None else table
     scores = store(_grid_scores(fit_rows(table)), f"{out}/fold_scores")
     means = (scores.filter(F.col("split") == "validation")
              .groupBy("candidate", "n_neighbors", "p").agg(F.avg("score").alias("cv_f2")))

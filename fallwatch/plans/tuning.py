@@ -252,17 +252,18 @@ def _fit_and_score(spark, family, folded, n_folds, candidates, seed, max_iter=SE
 
 
 def tune_and_evaluate(spark: SparkSession, base_dir: str, family: str, out_dir: str | None = None,
-                      candidates: list[dict] | None = None) -> DataFrame:
+                      candidates: list[dict] | None = None, table: DataFrame | None = None) -> DataFrame:
     """Search, winner by mean validation F2 (first on ties), refit, held-out report.
 
     Writes fold scores, out-of-fold predictions of the winner with per-fold
     ROC and confusion matrices, test predictions, test ROC and the report
-    (and, for forests, ranked importances).
+    (and, for forests, ranked importances).  ``table`` is a stored feature
+    table to use instead of building one.
     """
     out = out_dir or scratch_path(spark, f"{family}-tune")
     grid, n_folds, seed = SEARCHES[family]
     candidates = candidates or grid
-    table, data = _data(spark, base_dir, out)
+    table, data = _data(spark, base_dir, out) if table is None else (table, fit_rows(table))
     folded = _folded(data, n_folds, seed).cache()
     fitted, scores = _fit_and_score(spark, family, folded, n_folds, candidates, seed)
     per_fold = store(fold_scores(scores, family), f"{out}/fold_scores")
