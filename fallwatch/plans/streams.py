@@ -18,7 +18,7 @@ from fallwatch.streaming import upsert as up
 
 
 def stream_ingest_samples(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          max_files: int = 1) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Stream the decoded rows into the clean sample table; returns the table once caught up."""
     out = out_dir or scratch_path(spark, "stream-ingest")
     files = read_table(spark, base_dir, RECORDING_FILES)

@@ -9,8 +9,12 @@ loses nor duplicates rows:
 * Repeated deliveries are dropped exactly: within a batch the earliest copy
   wins, and across batches an anti-join against the clean table removes keys
   already stored.  The clean table is partitioned by a hash bucket of the
-  recording, so a batch only reads the buckets it touches.  No state store
-  holds keys, so late rows and repeats of any age are handled.
+  recording, and a batch only compares its rows with those of the recordings
+  it touches.  No state store holds keys, so late rows and repeats of any age
+  are handled.
+* A batch takes as many waiting files as fit into ``BATCH_BYTES``.  The stored
+  keys are read once a batch, so their number of readings follows the size of
+  the uploads and not how many files these came in.
 * Every stored row carries the epoch that wrote it; a replayed epoch treats
   its own earlier rows as new and skips re-appending them.
 
@@ -35,6 +39,7 @@ from fallwatch.sources import recordings as rec
 from fallwatch.sources.recordings import first_arrivals
 
 BUCKETS = 64
+BATCH_BYTES = 1 << 30
 
 
 def bucket_of(key: Column) -> Column:
@@ -76,12 +81,17 @@ def _clean_rows(batch: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataF
     return clean.withColumn("bucket", bucket_of(F.col("recording_id"))), rejected
 
 
-def _new_rows(spark: SparkSession, clean: DataFrame, target: str, epoch: int) -> DataFrame:
-    """Rows whose key no earlier epoch has stored."""
+def by_bucket(rows: DataFrame) -> DataFrame:
+    """Rows of a bucket together, so that it gets few files; Spark splits a bucket that a long recording fills."""
+    return rows.hint("rebalance", F.col("bucket"))
+
+
+def _new_rows(spark: SparkSession, clean: DataFrame, recordings: DataFrame, target: str, epoch: int) -> DataFrame:
+    """Rows whose key no earlier epoch has stored; ``recordings`` has the ids of all recordings in ``clean``."""
     if not path_exists(spark, target):
         return clean
     stored = (spark.read.parquet(target).filter(F.col("epoch") < epoch)
-              .select("bucket", "recording_id", "sample_idx"))
+              .select("bucket", "recording_id", "sample_idx").join(recordings, "recording_id", "left_semi"))
     return clean.join(stored, ["bucket", "recording_id", "sample_idx"], "left_anti")
 
 
@@ -91,7 +101,7 @@ def _append_clean(spark: SparkSession, new: DataFrame, target: str, epoch: int)
         mine = spark.read.parquet(target).filter(F.col("epoch") == epoch).select(
             "bucket", "recording_id", "sample_idx")
         rows = rows.join(mine, ["bucket", "recording_id", "sample_idx"], "left_anti")
-    rows.write.mode("append").partitionBy("bucket").parquet(target)
+    by_bucket(rows).write.mode("append").partitionBy("bucket").parquet(target)
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, verdicts: DataFrame,
@@ -100,7 +110,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, verdicts: Da
     clean, rejected = _clean_rows(batch, verdicts)
     rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}")
     staged = f"{out_dir}/staging/new/epoch={epoch}"
-    new = _new_rows(spark, clean, f"{out_dir}/clean", epoch)
+    recordings = verdicts.join(batch.select("path").distinct(), "path", "left_semi").select("recording_id")
+    new = _new_rows(spark, clean, recordings, f"{out_dir}/clean", epoch)
     new.write.mode("overwrite").parquet(staged)
     new = spark.read.parquet(staged)
     _append_clean(spark, new, f"{out_dir}/clean", epoch)
@@ -115,11 +126,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def _stream(spark: SparkSession, samples_path: str, max_files: int | None) -> DataFrame:
-    """A file stream over the upload folder; a single-file table streams its folder, filtered to it."""
+    """A file stream over the upload folder; a single-file table streams its folder, filtered to it.
+
+    A batch takes ``max_files`` files or, without this limit, about ``BATCH_BYTES``.
+    """
     schema = spark.read.parquet(samples_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(limit[0], str(limit[1]))
     if _is_file(spark, samples_path):
         folder, _, name = samples_path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or "/")

@@ -49,6 +49,17 @@ def test_stream_ingest_equals_batch_after_restart(spark, odd_dir):
     _same(stream.read_clean(spark, out), ingest.ingest_recordings(spark, odd_dir))
 
 
+def test_small_uploads_share_a_batch(spark, odd_dir):
+    base, out = tempfile.mkdtemp(prefix="small-uploads-"), tempfile.mkdtemp(prefix="stream-small-")
+    shutil.copy(f"{odd_dir}/recording_files.parquet", base)
+    read_table(spark, odd_dir, SENSOR_SAMPLES).repartition(12).write.parquet(f"{base}/sensor_samples.parquet")
+    _same(streams.stream_ingest_samples(spark, base, out), ingest.ingest_recordings(spark, odd_dir))
+    stored = spark.read.parquet(f"{out}/clean")
+    assert stored.select("epoch").distinct().count() == 1
+    # A bucket is not scattered over as many files as there were tasks.
+    assert len(stored.inputFiles()) <= 2 * stored.select("bucket").distinct().count()
+
+
 def test_replayed_epoch_adds_nothing(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="stream-replay-")
     files = read_table(spark, odd_dir, RECORDING_FILES)
