@@ -222,7 +222,7 @@ def merge_into_state(spark: SparkSession, batch: DataFrame, state_path: str, sta
         F.when(merging, F.lit(epoch).cast("long")).otherwise(F.col("a_epoch")).alias("last_epoch"),
         *out_cols)
     result.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_bucket(spark.read.parquet(staging)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(state_path))
 
 
