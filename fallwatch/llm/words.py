@@ -131,7 +131,7 @@ def shingle_hashes(words: np.ndarray, starts: np.ndarray,
         return words, np.zeros(len(starts), np.int64)
     left = np.repeat(starts[1:], np.diff(starts)) - np.arange(count)
     out = np.zeros(count, np.uint64)
-    for k in range(size):
+    for k in range(min(size, count)):
         factor = mix(np.array([k + 1], np.uint64))[0] | np.uint64(1)
         term = words[k:] * factor
         if k:

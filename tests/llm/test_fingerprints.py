@@ -6,9 +6,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from fallwatch.llm import fingerprints
+from fallwatch.llm import fingerprints, words
 
 SCHEMA = "doc_id long, text string, near_edited string, n_chars long"
 
@@ -71,3 +73,18 @@ def test_missing_and_repeated_ids(spark):
 
 def test_empty_table(spark):
     assert fingerprints.compare_with_edits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("count", range(1, 7))
+def test_few_words_alone_hash_as_among_others(count):
+    text = " ".join("abcdef"[:count])
+    alone, starts = words.text_shingles(pa.array([text]))
+    among, bounds = words.text_shingles(pa.array([text, "more words than one shingle holds"]))
+    assert starts.tolist() == [0, max(1, count - 4)]
+    assert np.array_equal(alone, among[:bounds[1]])
+
+
+def test_few_words_in_the_whole_table(spark):
+    texts = ["two words", "now three words"]
+    got = fingerprints.compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == [0, 1] and all(r.fingerprint for r in got)
